@@ -151,3 +151,61 @@ FROM (SELECT DISTINCT id FROM users WHERE id IS NOT NULL) u
 LEFT JOIN per_q ON per_q.user_id = u.id
 GROUP BY u.id
 """
+
+QUESTION_NUM_LIKES_SQL = """
+SELECT q.id AS question_id,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM question_likes) l WHERE l.question_id = q.id) AS num_likes
+FROM (SELECT DISTINCT id FROM questions) q
+"""
+
+QUESTION_NUM_FOLLOWS_SQL = """
+SELECT q.id AS question_id,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM question_follows) f WHERE f.question_id = q.id) AS num_follows
+FROM (SELECT DISTINCT id FROM questions) q
+"""
+
+NUM_LIKES_FOR_QUESTION_SQL = """
+SELECT COUNT(*) AS num_likes FROM (SELECT DISTINCT * FROM question_likes) l
+WHERE l.question_id = 7 AND EXISTS (SELECT 1 FROM questions q WHERE q.id = 7)
+"""
+
+_TOP_QUESTIONS_SQL = """
+WITH c AS (SELECT question_id, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {edges}) GROUP BY question_id),
+     ranked AS (
+       SELECT ROW_NUMBER() OVER (ORDER BY c.n DESC, q.id) AS rank, q.*, c.n
+       FROM (SELECT DISTINCT * FROM questions) q JOIN c ON c.question_id = q.id)
+SELECT rank, id, title, body, user_id{extra} FROM ranked WHERE rank <= 10
+"""
+MOST_LIKED_QUESTIONS_SQL = _TOP_QUESTIONS_SQL.format(edges="question_likes", extra="")
+MOST_FOLLOWED_QUESTIONS_SQL = _TOP_QUESTIONS_SQL.format(edges="question_follows", extra="")
+MOST_REPLIED_QUESTIONS_SQL = _TOP_QUESTIONS_SQL.format(edges="replies", extra=", n AS num_replies")
+
+TOP_REPLIERS_SQL = """
+WITH c AS (SELECT user_id, COUNT(*) AS n FROM (SELECT DISTINCT * FROM replies) GROUP BY user_id),
+     ranked AS (
+       SELECT ROW_NUMBER() OVER (ORDER BY n DESC, user_id) AS rank, user_id, n AS num_replies
+       FROM c WHERE user_id IN (SELECT id FROM users))
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+TOP_KARMA_USERS_SQL = """
+WITH q AS (SELECT DISTINCT * FROM questions),
+     l AS (SELECT DISTINCT * FROM question_likes),
+     k AS (
+       SELECT q.user_id, COUNT(*) AS asked,
+              SUM((SELECT COUNT(*) FROM l WHERE l.question_id = q.id)) AS got
+       FROM q WHERE q.user_id IN (SELECT id FROM users) GROUP BY q.user_id),
+     ranked AS (
+       SELECT ROW_NUMBER() OVER (ORDER BY CAST(got AS DECIMAL(38,0)) * 1000000000000000000 // asked DESC, user_id)
+                AS rank,
+              user_id, CAST(got AS DOUBLE) / asked AS avg_karma, asked AS questions_asked
+       FROM k)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+LIKE_COUNT_HISTOGRAM_SQL = """
+WITH c AS (
+  SELECT q.id, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM question_likes) l WHERE l.question_id = q.id) AS n
+  FROM (SELECT DISTINCT id FROM questions) q)
+SELECT n AS num_likes, COUNT(*) AS num_questions FROM c GROUP BY n
+"""

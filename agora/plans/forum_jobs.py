@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import metrics
+from agora.operators import lookups, metrics, profiles, relations, validation
+from agora.schema import TABLES
 from agora.sources.tables import open_forum
 
 
@@ -63,3 +64,212 @@ def top_karma_users(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 def like_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = open_forum(spark, tables_dir)
     return metrics.like_count_histogram(f.questions, f.likes)
+
+
+# Scans: every raw row, cast to the declared schema.
+def scan_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_forum(spark, tables_dir).raw("users")
+
+
+def scan_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_forum(spark, tables_dir).raw("questions")
+
+
+def scan_question_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_forum(spark, tables_dir).raw("question_follows")
+
+
+def scan_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_forum(spark, tables_dir).raw("replies")
+
+
+def scan_question_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_forum(spark, tables_dir).raw("question_likes")
+
+
+# Lookups.
+def find_by_id(spark: SparkSession, tables_dir: str, id_value: object = 3) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return lookups.find_by_id(f.users, TABLES["users"], id_value)
+
+
+def where_equals(spark: SparkSession, tables_dir: str, conditions: dict | None = None) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    conds = conditions if conditions is not None else {"question_id": 7, "user_id": 5}
+    return lookups.where_equals(f.likes, TABLES["question_likes"], conds)
+
+
+def find_user_by_name(spark: SparkSession, tables_dir: str, fname: str = "Talia", lname: str = "Brennock") -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return lookups.find_user_by_name(f.users, TABLES["users"], fname, lname)
+
+
+def find_by(spark: SparkSession, tables_dir: str, fname: str = "Talia", lname: str = "Brennock") -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return lookups.find_by(f.users, TABLES["users"], fname=fname, lname=lname)
+
+
+def where_sql(spark: SparkSession, tables_dir: str, predicate: str = "parent_id IS NULL") -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return lookups.where_sql(f.replies, predicate)
+
+
+def where_like(spark: SparkSession, tables_dir: str, pattern: str = "%who%") -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return lookups.where_like(f.questions, "title", pattern)
+
+
+def questions_by_author(spark: SparkSession, tables_dir: str, author_id: int = 3) -> DataFrame:
+    return lookups.questions_by_author(open_forum(spark, tables_dir).questions, author_id)
+
+
+def replies_by_user(spark: SparkSession, tables_dir: str, user_id: int = 3) -> DataFrame:
+    return lookups.replies_by_user(open_forum(spark, tables_dir).replies, user_id)
+
+
+def replies_by_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
+    return lookups.replies_by_question(open_forum(spark, tables_dir).replies, question_id)
+
+
+# Relationship joins.
+def followers_for_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.followers_for_question(f.users, f.follows, question_id)
+
+
+def likers_for_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.likers_for_question(f.users, f.likes, question_id)
+
+
+def followed_questions_for_user(spark: SparkSession, tables_dir: str, user_id: int = 5) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.followed_questions_for_user(f.questions, f.follows, user_id)
+
+
+def liked_questions_for_user(spark: SparkSession, tables_dir: str, user_id: int = 5) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.liked_questions_for_user(f.questions, f.likes, user_id)
+
+
+def user_authored_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.user_authored_questions(f.users, f.questions)
+
+
+def user_authored_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.user_authored_replies(f.users, f.replies)
+
+
+def question_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.question_author(f.questions, f.users)
+
+
+def question_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.question_replies(f.questions, f.replies)
+
+
+def reply_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.reply_author(f.replies, f.users)
+
+
+def reply_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.reply_question(f.replies, f.questions)
+
+
+def reply_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relations.reply_parent(open_forum(spark, tables_dir).replies)
+
+
+def reply_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relations.reply_children(open_forum(spark, tables_dir).replies)
+
+
+def user_followed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.user_followed_questions(f.users, f.follows, f.questions)
+
+
+def user_liked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.user_liked_questions(f.users, f.likes, f.questions)
+
+
+def question_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.question_followers(f.questions, f.follows, f.users)
+
+
+def question_likers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return relations.question_likers(f.questions, f.likes, f.users)
+
+
+# Summaries and data-quality reports.
+def question_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.question_stats(f.questions, f.follows, f.replies, f.likes)
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.user_activity(f.users, f.questions, f.follows, f.replies, f.likes)
+
+
+def follower_like_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.follower_like_overlap(f.questions, f.follows, f.likes)
+
+
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.unanswered_questions(f.questions, f.replies)
+
+
+def users_without_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.users_without_questions(f.users, f.questions)
+
+
+def repeated_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.repeated_pairs(open_forum(spark, tables_dir).likes, "num_likes")
+
+
+def repeated_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.repeated_pairs(open_forum(spark, tables_dir).follows, "num_follows")
+
+
+def self_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return profiles.self_likes(f.questions, f.likes)
+
+
+def repeated_user_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.repeated_user_names(open_forum(spark, tables_dir).users)
+
+
+# Integrity checks over the raw tables.
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    f = open_forum(spark, tables_dir)
+    return {name: f.raw(name) for name in TABLES}
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.check_primary_keys(_raw(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.check_not_null(_raw(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.check_foreign_keys(_raw(spark, tables_dir))
+
+
+def validate_forum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_forum(_raw(spark, tables_dir))
