@@ -48,7 +48,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", star
     ).fillna(0, subset=["_off"])
     return (
         staged.join(F.broadcast(offsets), F.shiftright(staged["_mid"], _ROW_BITS) == offsets["_part"])
-        .withColumn(name, F.col("_off") + F.bitwise_and(F.col("_mid"), F.lit(_ROW_MASK)) + F.lit(start))
+        .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + F.lit(start))
         .drop("_mid", "_part", "_off")
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import lookups, metrics, profiles, relations, validation
+from agora.operators import lookups, metrics, profiles, relations, threads, validation
 from agora.schema import TABLES
 from agora.sources.tables import open_forum
 
@@ -273,3 +273,33 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_forum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate_forum(_raw(spark, tables_dir))
+
+
+# Reply threads.
+def reply_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_roots(open_forum(spark, tables_dir).replies)
+
+
+def reply_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_thread_sizes(open_forum(spark, tables_dir).replies)
+
+
+def question_max_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return threads.question_max_reply_depth(f.questions, f.replies)
+
+
+def reply_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_cycles(open_forum(spark, tables_dir).replies)
+
+
+def reply_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_ancestors(open_forum(spark, tables_dir).replies)
+
+
+def cross_question_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.cross_question_replies(open_forum(spark, tables_dir).replies)
+
+
+def reply_thread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_thread_order(open_forum(spark, tables_dir).replies)
