@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import lookups, metrics, profiles, relations, threads, validation
+from agora.operators import lookups, metrics, profiles, relations, sketches, threads, validation
 from agora.schema import TABLES
 from agora.sources.tables import open_forum
 
@@ -303,3 +303,17 @@ def cross_question_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reply_thread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.reply_thread_order(open_forum(spark, tables_dir).replies)
+
+
+# Sketches.
+def approx_distinct_likers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_likers(open_forum(spark, tables_dir).likes)
+
+
+def approx_like_count_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return sketches.approx_like_count_percentiles(f.questions, f.likes)
+
+
+def approx_most_liked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_questions(open_forum(spark, tables_dir).likes)
