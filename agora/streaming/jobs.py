@@ -273,7 +273,10 @@ def stream_reply_roots(
         parents = done.join(work.select(F.col("parent_id").alias("id")).distinct(), "id", "left_semi")
         known = parents.select("id", F.lit(ROOT).alias("state"), "root_id", "hops")
         graph = work.unionByName(parents.select("id", "parent_id"))
-        chains = resolve_chains(graph, known=known).join(work.select("id", "parent_id"), "id")
+        links = work.select(F.col("id").alias("_wid"), F.col("parent_id").alias("_wparent"))
+        chains = resolve_chains(graph, known=known).join(links, F.col("id") == F.col("_wid")).select(
+            "id", F.col("_wparent").alias("parent_id"), "state", "root_id", "hops"
+        )
         chains = chains.persist()
         resolved.write(chains.where(F.col("state") == ROOT).select("id", "parent_id", "root_id", "hops"), batch_id)
         waiting.write(chains.where(F.col("state") != ROOT).select("id", "parent_id"), batch_id)
