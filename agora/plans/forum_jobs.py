@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import lookups, metrics, profiles, relations, sketches, threads, validation
+from agora.operators import lookups, metrics, profiles, relations, similarity, sketches, threads, validation
 from agora.schema import TABLES
 from agora.sources.tables import open_forum
 
@@ -317,3 +317,9 @@ def approx_like_count_percentiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_most_liked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitter_questions(open_forum(spark, tables_dir).likes)
+
+
+# Similarity.
+def related_questions_by_likers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return similarity.related_by_likers(f.raw("questions"), f.raw("question_likes"), n)
