@@ -11,13 +11,14 @@ so the job never turns ``C`` into rows:
   map-side partial aggregation, like any count.
 * A *heavy* user could like a large share of all questions, and the square
   of that list must never be emitted.  Their likes are cut into question
-  blocks instead: one short id list per heavy user and block, and per pair
-  of blocks one product ``X1^T @ X2`` over a bucket of heavy users,
-  computed with numpy inside the task (a BLAS product when the rows are
-  dense, counted cells when they are sparse).  The join behind it emits block
-  pairs per heavy user, at most ``blocks**2`` whatever the user's degree.
-* Per pair of blocks, the light counts and the heavy products are added in
-  one dense matrix and every row keeps its top ``n`` right there, so at
+  blocks instead, as in a distributed block matrix product: one row per
+  bucket of heavy users and question block, sent to every pair of blocks
+  it belongs to, and per block pair one product ``X1^T @ X2`` computed with
+  numpy inside the task (a BLAS product when the sides are dense, counted
+  cells when they are sparse).  Each block row travels to ``blocks`` pairs,
+  whatever the degree of the users in it.
+* Per pair of blocks, the light counts and the heavy products are added
+  cell by cell and every row keeps its top ``n`` right there, so at
   most ``n`` rows per question and block leave the task.  A final window
   (planned as a group limit before its shuffle) keeps the overall top ``n``.
 
@@ -58,77 +59,86 @@ def _liker_edges(questions: DataFrame, likes: DataFrame) -> DataFrame:
     )
 
 
+def _sparse_product(u1, i1, u2, i2, users, n1, n2) -> np.ndarray:
+    """Flat ``n1 * n2`` counts of ``X1^T @ X2`` from the non-zero entries
+    ``(u1, i1)`` and ``(u2, i2)`` of two 0/1 matrices sharing ``users`` rows:
+    every entry of the first side meets the entries of its user on the
+    second, a bounded number of cells at a time."""
+    m = np.zeros(n1 * n2, dtype=np.int64)
+    order = np.argsort(u2, kind="stable")
+    u2s, i2s = u2[order], i2[order]
+    start2 = np.searchsorted(u2s, np.arange(users))
+    partners = np.bincount(u2s, minlength=users)[u1]
+    ends = np.cumsum(partners)
+    lo = 0
+    while lo < len(u1):
+        # Take first-side entries until about COUNT_CHUNK cells are due.
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + COUNT_CHUNK, side="right")))
+        rep = partners[lo:hi]
+        total = int(rep.sum())
+        if total:
+            left = np.repeat(i1[lo:hi], rep)
+            first = np.cumsum(rep) - rep
+            within = np.arange(total) - np.repeat(first, rep)
+            right = i2s[np.repeat(start2[u1[lo:hi]], rep) + within]
+            m += np.bincount(left * n2 + right, minlength=n1 * n2)
+        lo = hi
+    return m
+
+
 def _heavy_product(pdf: pd.DataFrame) -> pd.DataFrame:
     """Shared heavy likers of every question pair of one block pair, summed
     over the heavy users of one bucket: ``X1^T @ X2`` with one 0/1 row per
-    user.  Only the non-zero cells are returned, as flat indices into the
-    ``len(ids1) x len(ids2)`` matrix.
-
-    Sparse rows are summed by counting flat cell indices (cost: the users'
-    list products); dense rows go through one BLAS product (cost: users times
-    the block area, at a far lower price per cell).  Both are exact."""
-    lists1 = [np.asarray(v, dtype=np.int64) for v in pdf["qs1"]]
-    lists2 = [np.asarray(v, dtype=np.int64) for v in pdf["qs2"]]
-    ids1 = np.unique(np.concatenate(lists1))
-    ids2 = np.unique(np.concatenate(lists2))
-    users, n1, n2 = len(pdf), len(ids1), len(ids2)
-    len1 = np.array([len(v) for v in lists1], dtype=np.int64)
-    len2 = np.array([len(v) for v in lists2], dtype=np.int64)
-    if int((len1 * len2).sum()) <= users * n1 * n2 // DENSE_SPEEDUP:
-        m = np.zeros(n1 * n2, dtype=np.int64)
-        chunk, size = [], 0
-        for a, b in zip(lists1, lists2):
-            chunk.append((np.searchsorted(ids1, a)[:, None] * n2 + np.searchsorted(ids2, b)[None, :]).ravel())
-            size += len(chunk[-1])
-            if size >= COUNT_CHUNK:
-                m += np.bincount(np.concatenate(chunk), minlength=n1 * n2)
-                chunk, size = [], 0
-        if chunk:
-            m += np.bincount(np.concatenate(chunk), minlength=n1 * n2)
+    user.  The group holds the bucket's like lists of both blocks (one row
+    when the pair is a block with itself).  Only the non-zero cells are
+    returned, as flat indices into the ``len(ids1) x len(ids2)`` matrix.
+
+    Sparse sides are multiplied by counting the cells each user's entries
+    meet (cost: the sum over users of the product of their two list
+    lengths); dense sides go through one BLAS product (cost: users times the
+    block area, at a far lower price per cell).  Both are exact."""
+    b1, b2 = int(pdf["b1"].iloc[0]), int(pdf["b2"].iloc[0])
+    one = pdf[pdf["b"] == b1]
+    two = pdf[pdf["b"] == b2]
+    if one.empty or two.empty:
+        return pd.DataFrame({c: [] for c in ("b1", "b2", "ids1", "ids2", "cells", "counts")})
+    us1 = np.asarray(one["us"].iloc[0], dtype=np.int64)
+    qs1 = np.asarray(one["qs"].iloc[0], dtype=np.int64)
+    us2 = np.asarray(two["us"].iloc[0], dtype=np.int64)
+    qs2 = np.asarray(two["qs"].iloc[0], dtype=np.int64)
+    users = np.unique(np.concatenate([us1, us2]))
+    ids1, i1 = np.unique(qs1, return_inverse=True)
+    ids2, i2 = np.unique(qs2, return_inverse=True)
+    u1 = np.searchsorted(users, us1)
+    u2 = np.searchsorted(users, us2)
+    nu, n1, n2 = len(users), len(ids1), len(ids2)
+    per_user2 = np.bincount(u2, minlength=nu)
+    if int(per_user2[u1].sum()) <= nu * n1 * n2 // DENSE_SPEEDUP:
+        m = _sparse_product(u1, i1, u2, i2, nu, n1, n2)
     else:
-        x1 = np.zeros((users, n1), dtype=np.float64)
-        x2 = np.zeros((users, n2), dtype=np.float64)
-        x1[np.repeat(np.arange(users), len1), np.searchsorted(ids1, np.concatenate(lists1))] = 1.0
-        x2[np.repeat(np.arange(users), len2), np.searchsorted(ids2, np.concatenate(lists2))] = 1.0
+        x1 = np.zeros((nu, n1), dtype=np.float64)
+        x2 = np.zeros((nu, n2), dtype=np.float64)
+        x1[u1, i1] = 1.0
+        x2[u2, i2] = 1.0
         # float64 sums of 0/1 products are exact far beyond any bucket size.
         m = (x1.T @ x2).astype(np.int64).ravel()
     cells = np.flatnonzero(m)
     return pd.DataFrame(
-        {
-            "b1": [int(pdf["b1"].iloc[0])],
-            "b2": [int(pdf["b2"].iloc[0])],
-            "ids1": [ids1],
-            "ids2": [ids2],
-            "cells": [cells.astype(np.int64)],
-            "counts": [m[cells]],
-        }
+        {"b1": [b1], "b2": [b2], "ids1": [ids1], "ids2": [ids2], "cells": [cells.astype(np.int64)], "counts": [m[cells]]}
     )
 
 
-def _row_top(m: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, n: int) -> pd.DataFrame:
-    """Top ``n`` non-zero cells of every row of ``m``, by count descending
-    then column id ascending (``col_ids`` is sorted)."""
-    rows, cols = m.shape
-    if rows == 0 or cols == 0:
-        return pd.DataFrame({"question_id": [], "related_id": [], "common_likers": []})
-    # One sortable key per cell: larger count first, then smaller column.
-    key = m * cols + (cols - 1 - np.arange(cols))[None, :]
-    k = min(n, cols)
-    top = np.argpartition(-key, k - 1, axis=1)[:, :k] if k < cols else np.tile(np.arange(cols), (rows, 1))
-    top_keys = np.take_along_axis(key, top, axis=1)
-    order = np.argsort(-top_keys, axis=1, kind="stable")
-    top = np.take_along_axis(top, order, axis=1)
-    counts = np.take_along_axis(m, top, axis=1)
-    r_idx = np.repeat(np.arange(rows), k)
-    c_idx = top.ravel()
-    c_val = counts.ravel()
-    keep = c_val > 0
+def _row_top(rows: np.ndarray, cols: np.ndarray, counts: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, n: int) -> pd.DataFrame:
+    """Top ``n`` of the non-zero cells ``(rows, cols, counts)`` in every row,
+    by count descending then column id ascending (``col_ids`` is sorted)."""
+    order = np.lexsort((cols, -counts, rows))
+    r, c, v = rows[order], cols[order], counts[order]
+    # Position of each cell inside its row's run.
+    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]]) if len(r) else np.zeros(0, dtype=np.int64)
+    run_start = np.repeat(starts, np.diff(np.r_[starts, len(r)]))
+    keep = (np.arange(len(r)) - run_start) < n
     return pd.DataFrame(
-        {
-            "question_id": row_ids[r_idx[keep]],
-            "related_id": col_ids[c_idx[keep]],
-            "common_likers": c_val[keep].astype(np.int64),
-        }
+        {"question_id": row_ids[r[keep]], "related_id": col_ids[c[keep]], "common_likers": v[keep].astype(np.int64)}
     )
 
 
@@ -146,25 +156,35 @@ def _block_top(n: int):
         else:
             ids1 = np.unique(np.concatenate(parts1))
             ids2 = np.unique(np.concatenate(parts2))
-        m = np.zeros((len(ids1), len(ids2)), dtype=np.int64)
+        n2 = len(ids2)
+        keys, vals = [], []
         if len(light):
             qi = np.searchsorted(ids1, light["q"].to_numpy(np.int64))
             ri = np.searchsorted(ids2, light["r"].to_numpy(np.int64))
             c = light["c"].to_numpy(np.int64)
-            m += np.bincount(qi * len(ids2) + ri, weights=c, minlength=m.size).astype(np.int64).reshape(m.shape)
+            keys.append(qi * n2 + ri)
+            vals.append(c)
             if same:
-                m += np.bincount(ri * len(ids2) + qi, weights=c, minlength=m.size).astype(np.int64).reshape(m.shape)
+                keys.append(ri * n2 + qi)
+                vals.append(c)
         for h1, h2, cells, counts in zip(heavy["ids1"], heavy["ids2"], heavy["cells"], heavy["counts"]):
             h1 = np.asarray(h1, dtype=np.int64)
             h2 = np.asarray(h2, dtype=np.int64)
             cells = np.asarray(cells, dtype=np.int64)
             rows = np.searchsorted(ids1, h1[cells // len(h2)])
             cols = np.searchsorted(ids2, h2[cells % len(h2)])
-            m[rows, cols] += np.asarray(counts, dtype=np.int64)
+            keys.append(rows * n2 + cols)
+            vals.append(np.asarray(counts, dtype=np.int64))
+        # Sum the light and heavy counts of each cell, touching non-zero cells only.
+        cells, where = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(where, weights=np.concatenate(vals).astype(np.float64)).astype(np.int64)
+        rows, cols = cells // n2, cells % n2
         if same:
-            np.fill_diagonal(m, 0)
-            return _row_top(m, ids1, ids1, n)
-        return pd.concat([_row_top(m, ids1, ids2, n), _row_top(m.T.copy(), ids2, ids1, n)], ignore_index=True)
+            off = rows != cols
+            return _row_top(rows[off], cols[off], counts[off], ids1, ids1, n)
+        return pd.concat(
+            [_row_top(rows, cols, counts, ids1, ids2, n), _row_top(cols, rows, counts, ids2, ids1, n)], ignore_index=True
+        )
 
     return top_in_block
 
@@ -190,7 +210,14 @@ def related_by_likers(
     degree = edges.groupBy("user_id").agg(F.count("*").alias("degree"))
     tagged = edges.join(degree, "user_id").withColumn("b", block)
 
-    light = tagged.where(F.col("degree") <= pair_degree)
+    # The pair and block-pair stages turn little shuffle data into much work
+    # (pairs, numpy products); an explicit partition count keeps adaptive
+    # execution from packing them into a few tasks.  Both sides of the
+    # self-join come from one partitioning by user, and both sides of the
+    # cogroup share one by block pair, so neither is shuffled again.
+    parts = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    light = tagged.where(F.col("degree") <= pair_degree).repartition(parts, "user_id")
     left = light.select("user_id", F.col("b").alias("b1"), F.col("question_id").alias("q"))
     right = light.select("user_id", F.col("b").alias("b2"), F.col("question_id").alias("r"))
     light_counts = (
@@ -203,18 +230,30 @@ def related_by_likers(
     heavy = tagged.where(F.col("degree") > pair_degree)
     n_heavy = degree.where(F.col("degree") > pair_degree).count()
     buckets = max(1, math.ceil(n_heavy / heavy_users_per_bucket))
-    per_block = heavy.groupBy("user_id", "b").agg(F.collect_list("question_id").alias("qs"))
+    # One row per bucket of heavy users and question block, with the bucket's
+    # likes in that block as two aligned lists (both lists are filled from
+    # the same rows in the same order).  Each row is then sent to every block
+    # pair it is part of, so a group meets exactly the two blocks it needs.
+    per_block = (
+        heavy.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+        .groupBy("bucket", "b")
+        .agg(F.collect_list("user_id").alias("us"), F.collect_list("question_id").alias("qs"))
+    )
     heavy_blocks = (
-        per_block.select("user_id", F.col("b").alias("b1"), F.col("qs").alias("qs1"))
-        .join(per_block.select("user_id", F.col("b").alias("b2"), F.col("qs").alias("qs2")), "user_id")
-        .where(F.col("b1") <= F.col("b2"))
-        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+        per_block.withColumn("o", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
+        .select(
+            "bucket", "b", "us", "qs",
+            F.least("b", "o").alias("b1"),
+            F.greatest("b", "o").alias("b2"),
+        )
+        .repartition(parts, "b1", "b2")
         .groupBy("b1", "b2", "bucket")
         .applyInPandas(_heavy_product, _HEAVY_SCHEMA)
     )
 
     candidates = (
-        light_counts.groupBy("b1", "b2")
+        light_counts.repartition(parts, "b1", "b2")
+        .groupBy("b1", "b2")
         .cogroup(heavy_blocks.groupBy("b1", "b2"))
         .applyInPandas(_block_top(n), _CANDIDATE_SCHEMA)
     )
