@@ -101,7 +101,9 @@ def _heavy_product(pdf: pd.DataFrame) -> pd.DataFrame:
     one = pdf[pdf["b"] == b1]
     two = pdf[pdf["b"] == b2]
     if one.empty or two.empty:
-        return pd.DataFrame({c: [] for c in ("b1", "b2", "ids1", "ids2", "cells", "counts")})
+        empty = {c: pd.Series([], dtype="int64") for c in ("b1", "b2")}
+        empty.update({c: pd.Series([], dtype=object) for c in ("ids1", "ids2", "cells", "counts")})
+        return pd.DataFrame(empty)
     us1 = np.asarray(one["us"].iloc[0], dtype=np.int64)
     qs1 = np.asarray(one["qs"].iloc[0], dtype=np.int64)
     us2 = np.asarray(two["us"].iloc[0], dtype=np.int64)
