@@ -36,6 +36,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.sources.work import cut_lineage
+
 PAIR_DEGREE = 128
 BLOCK_SIZE = 1024
 HEAVY_USERS_PER_BUCKET = 4096
@@ -210,7 +212,10 @@ def related_by_likers(
     block = F.pmod(F.xxhash64("question_id"), F.lit(n_blocks))
 
     degree = edges.groupBy("user_id").agg(F.count("*").alias("degree"))
-    tagged = edges.join(degree, "user_id").withColumn("b", block)
+    # De-duplicating the likes is the widest shuffle of the job and four
+    # steps read its result, so it is computed once and kept in the shared
+    # checkpoint folder.
+    tagged = cut_lineage(edges.join(degree, "user_id").withColumn("b", block))
 
     # The pair and block-pair stages turn little shuffle data into much work
     # (pairs, numpy products); an explicit partition count keeps adaptive
@@ -230,7 +235,7 @@ def related_by_likers(
     )
 
     heavy = tagged.where(F.col("degree") > pair_degree)
-    n_heavy = degree.where(F.col("degree") > pair_degree).count()
+    n_heavy = heavy.select("user_id").distinct().count()
     buckets = max(1, math.ceil(n_heavy / heavy_users_per_bucket))
     # One row per bucket of heavy users and question block, with the bucket's
     # likes in that block as two aligned lists (both lists are filled from
