@@ -31,12 +31,12 @@ from agora.sources.work import cut_lineage
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
 # Texts of one bucket that meet at once.
-BLOCK = 1024
+BLOCK = 512
 # Chance of a pair at the threshold to be pruned, at each comparison.
 TOLERANCE = 1e-6
 STEP = 20
 WORDS = re.compile(r"\w+").findall
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 2**63, HASHES, dtype="uint64") * np.uint64(2) + np.uint64(1)
@@ -240,8 +240,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, id_c
                 some = links > 0
                 yield pd.DataFrame({"a": ids[some], "b": names[some], "links": links[some].astype("int64")})
 
+    # A fixed count, because few bytes mean much work here and Spark would
+    # gather them into few tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def by_place(rows: DataFrame) -> DataFrame:
-        return rows.repartition("place").sortWithinPartitions("place")
+        return rows.repartition(tasks, "place").sortWithinPartitions("place")
 
     slim = texts.select("id", "hashes", "copies")
     survivors = cut_lineage(

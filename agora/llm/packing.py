@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from agora.llm.files import read_local
 
 POOL = 4096
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 # Sequences of one task are numbered from its partition index times this.
 SEQUENCES = 1 << 40
 
