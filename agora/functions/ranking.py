@@ -4,8 +4,8 @@
 task.  ``number_rows`` instead range-partitions the rows, numbers them inside
 each partition and adds the row count of all earlier partitions; the table of
 per-partition counts has one row per partition, so broadcasting it is safe
-whatever the data size.  ``top_n`` uses Spark's TakeOrderedAndProject for
-ordinary n and falls back to ``number_rows`` for huge or unbounded n.
+whatever the data size.  ``top_n`` returns a report of n rows by Spark's
+TakeOrderedAndProject, and ranks all rows with ``number_rows``.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from agora.sources.work import cut_lineage
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
-# Above this many rows a top-n is numbered in parallel instead of being
-# gathered into one task.
-TAKE_ORDERED_LIMIT = 100_000
-
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``.
@@ -56,11 +52,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", star
 def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
     """First ``n`` rows of ``order`` with their 1-based rank.
 
-    ``n < 0`` means no limit and ``n == 0`` gives no rows."""
+    ``n == 0`` gives no rows.  ``n < 0`` ranks all rows in parallel, which
+    needs the shared checkpoint folder; a positive n is the size of a report
+    that one task can hold."""
     if n == 0:
         return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
-    if 0 < n <= TAKE_ORDERED_LIMIT:
-        head = df.orderBy(*order).limit(n)
-        return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    ranked = number_rows(df, order, name)
-    return ranked if n < 0 else ranked.where(F.col(name) <= n)
+    if n < 0:
+        return number_rows(df, order, name)
+    head = df.orderBy(*order).limit(n)
+    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -1,8 +1,8 @@
 """Lookups and filters on one table.
 
-All of them are filters over de-duplicated rows, so the predicate reaches
-the Parquet scan as a pushed filter and no exchange is planned, except the
-de-duplication itself and the single ordered row of ``find_user_by_name``.
+All of them are filters and take any rows of the table.  Filtering comes
+before de-duplication (``Forum.matching``), so the predicate reaches the
+Parquet scan and only matching rows are shuffled.
 """
 
 from __future__ import annotations

@@ -96,11 +96,14 @@ def top_karma_users(users: DataFrame, questions: DataFrame, likes: DataFrame, n:
 def most_counted_questions(questions: DataFrame, edges: DataFrame, n: int, count_name: str) -> DataFrame:
     """Top n questions by edge count (descending, then id ascending).  Only
     questions with at least one edge and present in ``questions`` rank.
-    Returns ``rank`` followed by the question columns and the count."""
+    Returns ``rank`` followed by the question columns and the count.
+
+    Only ids and counts are ranked; texts are fetched for the winners alone,
+    so ``questions`` may hold repeated rows."""
     counts = edge_counts(edges, "question_id", count_name).withColumnRenamed("question_id", "id")
-    joined = questions.join(counts, "id")
-    ranked = top_n(joined, [F.desc(count_name), F.asc("id")], n)
-    return ranked.select("rank", "id", "title", "body", "user_id", count_name)
+    ranked = top_n(counts.join(questions.select("id"), "id", "left_semi"), [F.desc(count_name), F.asc("id")], n)
+    winners = questions.join(ranked, "id").dropDuplicates(["id"])
+    return winners.select("rank", "id", "title", "body", "user_id", count_name)
 
 
 def most_liked_questions(questions: DataFrame, likes: DataFrame, n: int) -> DataFrame:

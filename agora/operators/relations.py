@@ -9,7 +9,8 @@ answers for one record.
 Duplicate follows and likes are legal and repeat in the output: there is no
 ``distinct`` and no semi join on the edge side.  Hot keys (a question with a
 tenth of all likes, an author with thousands of questions) sit on the many
-side of each join, where adaptive execution splits skewed partitions.
+side of each join, where adaptive execution splits skewed partitions; it can
+do so because neither side is already partitioned by the join key alone.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 def _keys(src: DataFrame, key: str = "id") -> DataFrame:
     """Distinct receiver keys as ``src_id``."""
-    return src.select(F.col(key).alias("src_id")).where(F.col("src_id").isNotNull()).distinct()
+    # The hash adds nothing to the values, but keeps the distinct ids from being
+    # partitioned by id alone, which would rule out splitting a hot id later.
+    ids = src.select(F.col(key).alias("src_id"), F.xxhash64(key).alias("_hash")).where(F.col("src_id").isNotNull())
+    return ids.distinct().select("src_id")
 
 
 def to_many(src: DataFrame, target: DataFrame, target_fk: str) -> DataFrame:

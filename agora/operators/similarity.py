@@ -239,15 +239,17 @@ def related_by_likers(
     buckets = max(1, math.ceil(n_heavy / heavy_users_per_bucket))
     # One row per bucket of heavy users and question block, with the bucket's
     # likes in that block as two aligned lists (both lists are filled from
-    # the same rows in the same order).  Each row is then sent to every block
-    # pair it is part of, so a group meets exactly the two blocks it needs.
+    # the same rows in the same order).  Each row is then sent to the blocks
+    # that its bucket has likes in, and to no other: blocks without a common
+    # heavy user never meet.
+    heavy = heavy.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    shared = heavy.select("bucket", F.col("b").alias("o")).distinct()
     per_block = (
-        heavy.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-        .groupBy("bucket", "b")
+        heavy.groupBy("bucket", "b")
         .agg(F.collect_list("user_id").alias("us"), F.collect_list("question_id").alias("qs"))
     )
     heavy_blocks = (
-        per_block.withColumn("o", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
+        per_block.join(shared, "bucket")
         .select(
             "bucket", "b", "us", "qs",
             F.least("b", "o").alias("b1"),

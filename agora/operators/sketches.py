@@ -25,7 +25,9 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_likers(likes: DataFrame) -> DataFrame:
-    """``(question_id, distinct_likers)`` for every liked question id."""
+    """``(question_id, distinct_likers)`` for every liked question id.
+
+    Repeated rows do not change a sketch, so the raw table will do."""
     return likes.groupBy("question_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_BUCKETS)).cast("bigint").alias("distinct_likers")
     )
@@ -46,8 +48,9 @@ def heavy_hitter_questions(likes: DataFrame, report_share: float = 0.001, ignore
     """Questions holding at least ``report_share`` of all likes, none below
     ``ignore_share``: ``(question_id, est_likes)``."""
     counts = edge_counts(likes, "question_id", "est_likes")
-    total = counts.agg(F.sum("est_likes")).first()[0] or 0
-    cut = total * (report_share + ignore_share) / 2
-    return counts.where(F.col("est_likes") >= F.lit(cut)).select(
+    # One row; the counts below it are shuffled once for both uses.
+    total = counts.agg(F.sum("est_likes").alias("total"))
+    cut = F.col("total") * ((report_share + ignore_share) / 2)
+    return counts.join(F.broadcast(total)).where(F.col("est_likes") >= cut).select(
         "question_id", F.col("est_likes").cast("bigint")
     )

@@ -10,6 +10,7 @@ author 3 its most prolific.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora.operators import lookups, metrics, profiles, relations, similarity, sketches, threads, validation
 from agora.schema import TABLES
@@ -33,22 +34,24 @@ def question_num_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def num_likes_for_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return metrics.num_likes_for_question(f.questions, f.likes, question_id)
+    questions = f.matching("questions", lambda rows: rows.where(F.col("id") == question_id))
+    likes = f.matching("question_likes", lambda rows: rows.where(F.col("question_id") == question_id))
+    return metrics.num_likes_for_question(questions, likes, question_id)
 
 
 def most_liked_questions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return metrics.most_liked_questions(f.questions, f.likes, n)
+    return metrics.most_liked_questions(f.raw("questions"), f.likes, n)
 
 
 def most_followed_questions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return metrics.most_followed_questions(f.questions, f.follows, n)
+    return metrics.most_followed_questions(f.raw("questions"), f.follows, n)
 
 
 def most_replied_questions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return metrics.most_replied_questions(f.questions, f.replies, n)
+    return metrics.most_replied_questions(f.raw("questions"), f.replies, n)
 
 
 def top_repliers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -90,13 +93,13 @@ def scan_question_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lookups.
 def find_by_id(spark: SparkSession, tables_dir: str, id_value: object = 3) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return lookups.find_by_id(f.users, TABLES["users"], id_value)
+    return f.matching("users", lambda rows: lookups.find_by_id(rows, TABLES["users"], id_value))
 
 
 def where_equals(spark: SparkSession, tables_dir: str, conditions: dict | None = None) -> DataFrame:
     f = open_forum(spark, tables_dir)
     conds = conditions if conditions is not None else {"question_id": 7, "user_id": 5}
-    return lookups.where_equals(f.likes, TABLES["question_likes"], conds)
+    return f.matching("question_likes", lambda rows: lookups.where_equals(rows, TABLES["question_likes"], conds))
 
 
 def find_user_by_name(spark: SparkSession, tables_dir: str, fname: str = "Talia", lname: str = "Brennock") -> DataFrame:
@@ -106,50 +109,54 @@ def find_user_by_name(spark: SparkSession, tables_dir: str, fname: str = "Talia"
 
 def find_by(spark: SparkSession, tables_dir: str, fname: str = "Talia", lname: str = "Brennock") -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return lookups.find_by(f.users, TABLES["users"], fname=fname, lname=lname)
+    return f.matching("users", lambda rows: lookups.find_by(rows, TABLES["users"], fname=fname, lname=lname))
 
 
 def where_sql(spark: SparkSession, tables_dir: str, predicate: str = "parent_id IS NULL") -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return lookups.where_sql(f.replies, predicate)
+    return f.matching("replies", lambda rows: lookups.where_sql(rows, predicate))
 
 
 def where_like(spark: SparkSession, tables_dir: str, pattern: str = "%who%") -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return lookups.where_like(f.questions, "title", pattern)
+    return f.matching("questions", lambda rows: lookups.where_like(rows, "title", pattern))
 
 
 def questions_by_author(spark: SparkSession, tables_dir: str, author_id: int = 3) -> DataFrame:
-    return lookups.questions_by_author(open_forum(spark, tables_dir).questions, author_id)
+    return open_forum(spark, tables_dir).matching("questions", lambda rows: lookups.questions_by_author(rows, author_id))
 
 
 def replies_by_user(spark: SparkSession, tables_dir: str, user_id: int = 3) -> DataFrame:
-    return lookups.replies_by_user(open_forum(spark, tables_dir).replies, user_id)
+    return open_forum(spark, tables_dir).matching("replies", lambda rows: lookups.replies_by_user(rows, user_id))
 
 
 def replies_by_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
-    return lookups.replies_by_question(open_forum(spark, tables_dir).replies, question_id)
+    return open_forum(spark, tables_dir).matching("replies", lambda rows: lookups.replies_by_question(rows, question_id))
 
 
 # Relationship joins.
 def followers_for_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return relations.followers_for_question(f.users, f.follows, question_id)
+    follows = f.matching("question_follows", lambda rows: rows.where(F.col("question_id") == question_id))
+    return relations.followers_for_question(f.users, follows, question_id)
 
 
 def likers_for_question(spark: SparkSession, tables_dir: str, question_id: int = 7) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return relations.likers_for_question(f.users, f.likes, question_id)
+    likes = f.matching("question_likes", lambda rows: rows.where(F.col("question_id") == question_id))
+    return relations.likers_for_question(f.users, likes, question_id)
 
 
 def followed_questions_for_user(spark: SparkSession, tables_dir: str, user_id: int = 5) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return relations.followed_questions_for_user(f.questions, f.follows, user_id)
+    follows = f.matching("question_follows", lambda rows: rows.where(F.col("user_id") == user_id))
+    return relations.followed_questions_for_user(f.questions, follows, user_id)
 
 
 def liked_questions_for_user(spark: SparkSession, tables_dir: str, user_id: int = 5) -> DataFrame:
     f = open_forum(spark, tables_dir)
-    return relations.liked_questions_for_user(f.questions, f.likes, user_id)
+    likes = f.matching("question_likes", lambda rows: rows.where(F.col("user_id") == user_id))
+    return relations.liked_questions_for_user(f.questions, likes, user_id)
 
 
 def user_authored_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +314,7 @@ def reply_thread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Sketches.
 def approx_distinct_likers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_likers(open_forum(spark, tables_dir).likes)
+    return sketches.approx_distinct_likers(open_forum(spark, tables_dir).raw("question_likes"))
 
 
 def approx_like_count_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

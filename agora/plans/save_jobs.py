@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.operators.changes import SaveResult, apply_saves, apply_updates, assign_ids, flag_known, max_id
-from agora.operators.loading import LOADED_CTES_SQL, load_summary_rows, load_tables
+from agora.operators.loading import LOADED_CTES_SQL, load_questions, load_summary_rows, load_tables, load_users
 from agora.schema import SAVE_LOGS, TABLES
 from agora.sources.snapshots import commit_table, snapshot_dir
 from agora.sources.tables import Forum, open_forum
@@ -74,7 +74,7 @@ def _commit_save(spark: SparkSession, f: Forum, table: str, res: SaveResult, sna
 def save_users(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """Apply the user save log to the loaded users; returns the new users."""
     f = open_forum(spark, tables_dir)
-    base = load_tables(_raw(f)).loaded["users"]
+    base = load_users(_raw(f))
     log = f.rows("user_saves")
     checks = [("not_null", F.col("fname").isNull() | F.col("lname").isNull())]
     res = apply_saves(base, log, TABLES["users"], max_id(f.raw("users")), checks)
@@ -84,13 +84,13 @@ def save_users(spark: SparkSession, tables_dir: str, snapshot: str | None = None
 def save_questions(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """Apply the question save log; saves naming an unknown author are void."""
     f = open_forum(spark, tables_dir)
-    loaded = load_tables(_raw(f)).loaded
-    log = flag_known(f.rows("question_saves"), "user_id", loaded["users"], "_user_ok")
+    users = load_users(_raw(f))
+    log = flag_known(f.rows("question_saves"), "user_id", users, "_user_ok")
     checks = [
         ("not_null", F.col("title").isNull() | F.col("body").isNull() | F.col("user_id").isNull()),
         ("foreign_key", ~F.col("_user_ok")),
     ]
-    res = apply_saves(loaded["questions"], log, TABLES["questions"], max_id(f.raw("questions")), checks)
+    res = apply_saves(load_questions(_raw(f), users), log, TABLES["questions"], max_id(f.raw("questions")), checks)
     return _commit_save(spark, f, "questions", res, snapshot)
 
 
@@ -126,7 +126,7 @@ def insert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded users with only the update saves applied."""
     f = open_forum(spark, tables_dir)
-    base = load_tables(_raw(f)).loaded["users"]
+    base = load_users(_raw(f))
     updates = f.rows("user_saves").where(
         F.col("id").isNotNull() & F.col("fname").isNotNull() & F.col("lname").isNotNull()
     )

@@ -34,11 +34,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file, to fingerprint inputs."""
-    fs, p = _fs_path(spark, path)
-    st = fs.getFileStatus(p)
-    return f"{path}:{st.getLen()}:{st.getModificationTime()}"
+def file_signatures(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Name, length and modification time of each file; asks the storage once
+    for each folder, however many files it holds."""
+    found = []
+    for folder in sorted({os.path.dirname(p) for p in paths}):
+        names = {os.path.basename(p) for p in paths if os.path.dirname(p) == folder}
+        fs, p = _fs_path(spark, folder)
+        for status in fs.listStatus(p):
+            if status.getPath().toUri().getRawPath().rpartition("/")[2] in names:
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
 
 
 def fingerprint(spark: SparkSession, frames: dict[str, DataFrame], salt: str = "") -> str:
@@ -46,8 +52,8 @@ def fingerprint(spark: SparkSession, frames: dict[str, DataFrame], salt: str = "
     h = hashlib.sha256(salt.encode())
     for name in sorted(frames):
         h.update(name.encode())
-        for f in sorted(frames[name].inputFiles()):
-            h.update(file_signature(spark, f).encode())
+        for signature in file_signatures(spark, list(frames[name].inputFiles())):
+            h.update(signature.encode())
     return h.hexdigest()[:16]
 
 

@@ -10,6 +10,7 @@ trimmed here; de-duplication is a separate, explicit step.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,11 @@ def distinct_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows repeated exactly count once.
 
     Where copies always share the key, hashing the key alone replaces hashing
-    every column (bodies can run to tens of kilobytes)."""
+    every column (bodies can run to tens of kilobytes).  A reference is hashed
+    along with it: rows then are not partitioned by the key alone, so a later
+    join on the key can still split a value that very many rows share."""
     if spec.copies_share_key:
-        return df.dropDuplicates([spec.key])
+        return df.dropDuplicates([spec.key, *(fk.column for fk in spec.foreign_keys[:1])])
     return df.distinct()
 
 
@@ -77,6 +80,13 @@ class Forum:
         spec = TABLES.get(name) or next(s for s in SAVE_LOGS.values() if s.name == name)
         return distinct_rows(self.raw(name), spec)
 
+    def matching(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that the filter ``keep`` leaves, repeated rows once.
+
+        Copies pass or fail a filter together, so it runs first: it reaches
+        the Parquet scan, and only matching rows are shuffled."""
+        return distinct_rows(keep(self.raw(name)), TABLES[name])
+
     def ids(self, name: str) -> DataFrame:
         """Distinct non-NULL ids of a table, as a one-column frame ``id``."""
         return self.raw(name).select("id").where(F.col("id").isNotNull()).distinct()

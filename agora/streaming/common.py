@@ -12,6 +12,7 @@ results on restart.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.schema import TableSpec
-from agora.sources.snapshots import _fs_path, commit_table, committed_path, fingerprint, path_exists
+from agora.sources.snapshots import _fs_path, commit_table, committed_path, path_exists
 from agora.sources.work import work_root
 
 
@@ -39,10 +40,10 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files_per_t
     return reader.parquet(stream_path(path))
 
 
-def stream_dir(spark: SparkSession, job: str, inputs: dict[str, DataFrame]) -> str:
-    """``<spark.checkpoint.dir>/streams/<job>-<fingerprint of inputs>``: a
-    rerun over the same inputs resumes from the same checkpoint."""
-    return os.path.join(work_root(spark), "streams", f"{job}-{fingerprint(spark, inputs)}")
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """``<spark.checkpoint.dir>/streams/<job>-<hash of the source path>``: a
+    rerun resumes from the same checkpoint and reads only new files."""
+    return os.path.join(work_root(spark), "streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from agora.functions.ranking import number_rows, top_n
 from agora.operators.changes import max_id
-from agora.operators.loading import load_tables
+from agora.operators.loading import load_users
 from agora.operators.metrics import karma_ratio
 from agora.operators.threads import ROOT, resolve_chains
 from agora.schema import SAVE_LOGS, TABLES
@@ -38,14 +38,6 @@ def _source(tables_dir: str, table: str, source: str | None) -> str:
     return source or table_path(tables_dir, table)
 
 
-def _inputs(spark: SparkSession, tables_dir: str, names: list[str], source: str | None) -> dict[str, DataFrame]:
-    f = open_forum(spark, tables_dir)
-    frames = {n: f.raw(n) for n in names}
-    if source:
-        frames["_source"] = spark.read.parquet(source)
-    return frames
-
-
 def stream_edge_counts(
     spark: SparkSession, source: str, table: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -71,7 +63,7 @@ def stream_like_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running like count per question id seen in the stream."""
-    out = out or stream_dir(spark, "stream_like_counts", _inputs(spark, tables_dir, ["question_likes"], source))
+    out = out or stream_dir(spark, "stream_like_counts", _source(tables_dir, "question_likes", source))
     counts = stream_edge_counts(spark, _source(tables_dir, "question_likes", source), "question_likes", out,
                                 max_files_per_trigger)
     return counts.select("question_id", F.col("n").alias("num_likes"))
@@ -82,7 +74,7 @@ def stream_follow_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running follow count per question id seen in the stream."""
-    out = out or stream_dir(spark, "stream_follow_counts", _inputs(spark, tables_dir, ["question_follows"], source))
+    out = out or stream_dir(spark, "stream_follow_counts", _source(tables_dir, "question_follows", source))
     counts = stream_edge_counts(spark, _source(tables_dir, "question_follows", source), "question_follows", out,
                                 max_files_per_trigger)
     return counts.select("question_id", F.col("n").alias("num_follows"))
@@ -94,8 +86,7 @@ def stream_most_liked(
 ) -> DataFrame:
     """Current top n questions by likes received so far:
     ``(rank, question_id, num_likes)``."""
-    inputs = _inputs(spark, tables_dir, ["questions", "question_likes"], source)
-    out = out or stream_dir(spark, "stream_most_liked", inputs)
+    out = out or stream_dir(spark, "stream_most_liked", _source(tables_dir, "question_likes", source))
     counts = stream_edge_counts(spark, _source(tables_dir, "question_likes", source), "question_likes", out,
                                 max_files_per_trigger)
     known = open_forum(spark, tables_dir).ids("questions").withColumnRenamed("id", "question_id")
@@ -112,8 +103,7 @@ def stream_user_karma(
 
     The stream maintains likes per question; karma is the per-author
     aggregate of those counts over the (static) questions."""
-    inputs = _inputs(spark, tables_dir, ["users", "questions", "question_likes"], source)
-    out = out or stream_dir(spark, "stream_user_karma", inputs)
+    out = out or stream_dir(spark, "stream_user_karma", _source(tables_dir, "question_likes", source))
     counts = stream_edge_counts(spark, _source(tables_dir, "question_likes", source), "question_likes", out,
                                 max_files_per_trigger)
     f = open_forum(spark, tables_dir)
@@ -137,13 +127,12 @@ def stream_validate_likes(
 ) -> DataFrame:
     """Admit streamed likes whose user and question exist, once per like id;
     quarantine the others with a reason.  Returns the admitted likes."""
-    inputs = _inputs(spark, tables_dir, ["users", "questions", "question_likes"], source)
-    out = out or stream_dir(spark, "stream_validate_likes", inputs)
+    out = out or stream_dir(spark, "stream_validate_likes", _source(tables_dir, "question_likes", source))
     f = open_forum(spark, tables_dir)
     users = f.ids("users").select(F.col("id").alias("_user"))
     questions = f.ids("questions").select(F.col("id").alias("_question"))
     likes = read_stream(spark, _source(tables_dir, "question_likes", source), TABLES["question_likes"],
-                        max_files_per_trigger).dropDuplicates(["id"])
+                        max_files_per_trigger)
     checked = (
         likes.join(users, F.col("user_id") == F.col("_user"), "left")
         .join(questions, F.col("question_id") == F.col("_question"), "left")
@@ -158,19 +147,17 @@ def stream_validate_likes(
     admitted = BatchLog(spark, os.path.join(out, "likes"), _LIKE_SCHEMA)
     rejected = BatchLog(spark, os.path.join(out, "quarantine"), _QUARANTINE_SCHEMA)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        admitted.write(df.where(F.col("reason").isNull()).drop("reason"), batch_id)
-        rejected.write(df.where(F.col("reason").isNotNull()), batch_id)
-        df.unpersist()
-
-    query = (
-        checked.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    # Only admitted ids are remembered, so a like turned away earlier can be
+    # admitted when it is delivered again after its user exists.
+    valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
+    for rows, log, name in ((valid, admitted, "checkpoint"), (checked.where(F.col("reason").isNotNull()), rejected, "checkpoint-quarantine")):
+        query = (
+            rows.writeStream.option("checkpointLocation", os.path.join(out, name))
+            .foreachBatch(lambda df, batch_id, log=log: log.write(df.distinct(), batch_id))
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_available(query)
     return admitted.read().select("id", "user_id", "question_id")
 
 
@@ -192,10 +179,9 @@ def stream_user_saves(
     arrives: ids are consecutive after the largest raw id, in seq order
     within a micro-batch and in arrival order across micro-batches.  Saves
     with a NULL name are quarantined.  Returns the current users."""
-    inputs = _inputs(spark, tables_dir, ["users", "user_saves"], source)
-    out = out or stream_dir(spark, "stream_user_saves", inputs)
+    out = out or stream_dir(spark, "stream_user_saves", _source(tables_dir, "user_saves", source))
     f = open_forum(spark, tables_dir)
-    base = load_tables({n: f.raw(n) for n in TABLES}).loaded["users"]
+    base = load_users({"users": f.raw("users")})
     base_ids = base.select(F.col("id").alias("_base"))
     start = max_id(f.raw("users"))
     changes = BatchLog(spark, os.path.join(out, "changes"), _USER_CHANGE_SCHEMA)
@@ -253,8 +239,7 @@ def stream_reply_roots(
     already resolved parents, so a late ancestor resolves its whole waiting
     subtree at once.  Resolved replies are appended per batch; the waiting
     set is rewritten per batch."""
-    inputs = _inputs(spark, tables_dir, ["replies"], source)
-    out = out or stream_dir(spark, "stream_reply_roots", inputs)
+    out = out or stream_dir(spark, "stream_reply_roots", _source(tables_dir, "replies", source))
     resolved = BatchLog(spark, os.path.join(out, "resolved"), _RESOLVED_SCHEMA)
     waiting = BatchLog(spark, os.path.join(out, "waiting"), _PENDING_SCHEMA)
     replies = read_stream(spark, _source(tables_dir, "replies", source), TABLES["replies"],

@@ -47,16 +47,15 @@ def write_tables(spark, rows: dict[str, list[tuple]], files_per_table: int = 1)
 
 @pytest.fixture(scope="session")
 def seed(spark):
-    """Keys and links shaped like the original five-table seed; names and
-    text are made up for the tests."""
+    """A small forum without errors, made up for the tests."""
     return write_tables(
         spark,
         {
-            "users": [(1, "Ana", "Ito"), (2, "Bo", "Lund")],
-            "questions": [(1, "First", "a", 1), (2, "Second", "b", 2), (3, "Third", "c", 1)],
-            "question_follows": [(1, 1, 2), (2, 2, 1), (3, 2, 2)],
-            "replies": [(1, 1, None, 2, "root"), (2, 1, 1, 1, "child")],
-            "question_likes": [(1, 1, 2), (2, 2, 1), (3, 2, 2)],
+            "users": [(10, "Ivo", "Maas"), (11, "Lea", "Noor"), (12, "Kai", "Oduya"), (15, "Uma", "Pell")],
+            "questions": [(20, "Why rain", "x", 12), (21, "How far", "y", 10), (24, "What now", "z", 12), (25, "Who", "w", 15)],
+            "question_follows": [(1, 10, 20), (2, 11, 20), (4, 15, 24), (5, 12, 21), (6, 10, 24)],
+            "replies": [(30, 24, None, 10, "p"), (31, 24, 30, 15, "q"), (33, 24, 31, 10, "r"), (34, 20, None, 11, "s")],
+            "question_likes": [(7, 11, 25), (8, 11, 21), (9, 15, 21), (12, 10, 25), (13, 12, 25)],
         },
     )
 

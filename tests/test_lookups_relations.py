@@ -12,21 +12,47 @@ def ids(df, col="id"):
     return sorted(r[col] for r in df.collect())
 
 
-def test_seed_navigation(spark, seed):
-    uq = J.user_authored_questions(spark, seed).collect()
-    assert sorted((r.src_id, r.id) for r in uq) == [(1, 1), (1, 3), (2, 2)]
-    qr = J.question_replies(spark, seed).collect()
-    assert sorted((r.src_id, r.id) for r in qr) == [(1, 1), (1, 2)]
-    followers = J.question_followers(spark, seed).collect()
-    assert sorted((r.src_id, r.id) for r in followers) == [(1, 2), (2, 1), (2, 2)]
-    liked = J.user_liked_questions(spark, seed).collect()
-    assert sorted((r.src_id, r.id) for r in liked) == [(1, 2), (2, 1), (2, 2)]
-    authors = {r.src_id: r.id for r in J.question_author(spark, seed).collect()}
-    assert authors == {1: 1, 2: 2, 3: 1}
-    parents = {r.src_id: r.id for r in J.reply_parent(spark, seed).collect()}
-    assert parents == {1: None, 2: 1}
-    children = J.reply_children(spark, seed).collect()
-    assert [(r.src_id, r.id) for r in children] == [(1, 2)]
+def links(df):
+    return sorted((r.src_id, r.id) for r in df.collect())
+
+
+def test_navigation(spark, seed):
+    assert links(J.user_authored_questions(spark, seed)) == [(10, 21), (12, 20), (12, 24), (15, 25)]
+    assert links(J.user_authored_replies(spark, seed)) == [(10, 30), (10, 33), (11, 34), (15, 31)]
+    assert links(J.question_replies(spark, seed)) == [(20, 34), (24, 30), (24, 31), (24, 33)]
+    assert links(J.question_followers(spark, seed)) == [(20, 10), (20, 11), (21, 12), (24, 10), (24, 15)]
+    assert links(J.user_followed_questions(spark, seed)) == [(10, 20), (10, 24), (11, 20), (12, 21), (15, 24)]
+    assert links(J.question_likers(spark, seed)) == [(21, 11), (21, 15), (25, 10), (25, 11), (25, 12)]
+    assert links(J.user_liked_questions(spark, seed)) == [(10, 25), (11, 21), (11, 25), (12, 25), (15, 21)]
+    assert links(J.question_author(spark, seed)) == [(20, 12), (21, 10), (24, 12), (25, 15)]
+    assert links(J.reply_author(spark, seed)) == [(30, 10), (31, 15), (33, 10), (34, 11)]
+    assert links(J.reply_question(spark, seed)) == [(30, 24), (31, 24), (33, 24), (34, 20)]
+    assert {r.src_id: r.id for r in J.reply_parent(spark, seed).collect()} == {30: None, 31: 30, 33: 31, 34: None}
+    assert links(J.reply_children(spark, seed)) == [(30, 31), (31, 33)]
+
+
+def test_summaries(spark, seed):
+    stats = {r.question_id if "question_id" in r else r.id: r for r in J.question_stats(spark, seed).collect()}
+    assert stats[25].num_likes == 3 and stats[20].num_likes == 0 and stats[24].num_replies == 3
+    assert ids(J.questions_by_author(spark, seed, author_id=12)) == [20, 24]
+    assert ids(J.replies_by_user(spark, seed, user_id=10)) == [30, 33]
+    assert ids(J.replies_by_question(spark, seed, question_id=24)) == [30, 31, 33]
+    assert ids(J.followed_questions_for_user(spark, seed, user_id=10)) == [20, 24]
+    assert [r.id for r in J.unanswered_questions(spark, seed).select(*J.unanswered_questions(spark, seed).columns[:1]).toDF("id").orderBy("id").collect()] == [21, 25]
+
+
+def test_filters_reach_the_scan(spark, seed):
+    for df in (
+        J.questions_by_author(spark, seed), J.replies_by_user(spark, seed), J.replies_by_question(spark, seed), J.where_equals(spark, seed),
+        J.where_sql(spark, seed), J.likers_for_question(spark, seed), J.liked_questions_for_user(spark, seed), J.num_likes_for_question(spark, seed),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [Is" in plan and "_id)" in plan.split("PushedFilters: [", 1)[1]
+
+
+def test_any_report_length_has_one_plan(spark, seed):
+    for n in (3, 100_000, 100_001):
+        assert [r.id for r in J.most_liked_questions(spark, seed, n=n).orderBy("rank").collect()] == [25, 21]
 
 
 def test_duplicate_edges_repeat(spark, edge):

@@ -1,4 +1,4 @@
-"""Counts, karma and rankings on the seed-shaped and edge-case tables."""
+"""Counts, karma and rankings on the small and edge-case tables."""
 
 import pytest
 
@@ -11,17 +11,17 @@ def ids(df, col="id"):
 
 def test_seed_like_counts(spark, seed):
     got = {r.question_id: r.num_likes for r in J.question_num_likes(spark, seed).collect()}
-    assert got == {1: 1, 2: 2, 3: 0}
+    assert got == {20: 0, 21: 2, 24: 0, 25: 3}
 
 
 def test_seed_karma(spark, seed):
     got = {r.user_id: r.avg_karma for r in J.user_average_karma(spark, seed).collect()}
-    assert got == {1: 0.5, 2: 2.0}
+    assert got == {10: 2.0, 11: None, 12: 0.0, 15: 3.0}
 
 
 def test_seed_top_k(spark, seed):
-    assert [r.id for r in J.most_liked_questions(spark, seed, n=1).collect()] == [2]
-    assert [r.id for r in J.most_followed_questions(spark, seed, n=3).orderBy("rank").collect()] == [2, 1]
+    assert [r.id for r in J.most_liked_questions(spark, seed, n=1).collect()] == [25]
+    assert [r.id for r in J.most_followed_questions(spark, seed, n=3).orderBy("rank").collect()] == [20, 24, 21]
 
 
 def test_duplicates_count_and_zero_counts(spark, edge):

@@ -86,7 +86,7 @@ def test_no_shared_likers_gives_no_rows(spark):
 
 def test_job_on_seed_and_edge_tables(spark, seed, edge):
     rows = sorted(tuple(r) for r in J.related_questions_by_likers(spark, seed).collect())
-    # User 2 likes questions 1 and 2; user 1 likes only question 2.
-    assert rows == [(1, 2, 1, 1), (2, 1, 1, 1)]
+    # User 11 likes questions 21 and 25; the others like one question each.
+    assert rows == [(21, 25, 1, 1), (25, 21, 1, 1)]
     # Every liker of the edge tables likes a single question, one of them twice.
     assert J.related_questions_by_likers(spark, edge).collect() == []

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from agora.plans import forum_jobs as J
 from agora.plans import save_jobs as S
+from agora.schema import TABLES
 from agora.streaming import jobs as SJ
+from tests.conftest import write_tables
 
 
 def split_into_files(df, n, order=None):
@@ -68,3 +70,14 @@ def test_validate_likes_and_karma(spark, data_root):
 def test_user_saves_in_one_batch_match_the_batch_job(spark, data_root):
     sf = f"{data_root}/sf0.001"
     assert as_set(SJ.stream_user_saves(spark, sf)) == as_set(S.save_users(spark, sf))
+
+
+def test_second_run_resumes_and_admits_late_users(spark):
+    # Made-up rows: user 9 is not known yet when their like first arrives.
+    d = write_tables(spark, {"users": [(1, "A", "B")], "questions": [(5, "t", "b", 1)], "question_likes": [(1, 1, 5), (2, 9, 5)]})
+    assert as_set(SJ.stream_validate_likes(spark, d)) == {(1, 1, 5)}
+    assert as_set(SJ.stream_like_counts(spark, d)) == {(5, 2)}
+    for name, rows in (("users", [(9, "C", "D")]), ("question_likes", [(2, 9, 5), (3, 1, 5)])):
+        spark.createDataFrame(rows, TABLES[name].schema).write.mode("append").parquet(os.path.join(d, name))
+    assert as_set(SJ.stream_validate_likes(spark, d)) == {(1, 1, 5), (2, 9, 5), (3, 1, 5)}
+    assert as_set(SJ.stream_like_counts(spark, d)) == {(5, 3)}
