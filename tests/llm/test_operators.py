@@ -98,13 +98,13 @@ def test_repeated_lines(docs, texts):
 
 def test_secrets(spark):
     # Made-up credentials.
-    key, access = "q8Zr2LwX9cVb4NmT7yKp3JhG6fDs", "AKIA" + "Q7" * 8
+    key, access = "a8Tn2LrR9uOs4NlT7iSL3LrE6tUs", "AKIA" + "Q7" * 8
     rows = [
         (1, f"my Api_Key: '{key}' and {access}."), (2, "é " + "0a1b2c3d" * 3), (3, f"see {key} there"), (4, None),
         (5, "secret: abc token: token:abcdefgh"), (6, "internationalisation understanding of words" * 3),
     ]
-    # Enough ordinary text for the models to learn from.
-    rows += [(100 + k, t) for k, t in enumerate(some_texts() * 20)]
+    # Enough ordinary words, names and numbers for the models to learn from.
+    rows += [(100 + k, f"{t} {(t or '').title()} {7919 * k * k}") for k, t in enumerate(some_texts() * 20)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: r for r in scan_secrets(docs).collect()}
     assert got[1].spans == f"assign:3:{len(key) + 13},access:{len(key) + 19}:{len(key) + 39}"
