@@ -293,3 +293,7 @@ SELECT question_id, related_id, common_likers, rk AS rank FROM (
   FROM p
 ) WHERE rk <= 5
 """
+
+RELATED_QUESTIONS_BY_FOLLOWERS_SQL = RELATED_QUESTIONS_BY_LIKERS_SQL.replace("question_likes", "question_follows").replace(
+    "common_likers", "common_followers"
+)

@@ -121,6 +121,28 @@ def reply_thread_sizes(replies: DataFrame) -> DataFrame:
     return heads.join(sizes, "root_id").select("root_id", "question_id", "num_replies", "max_depth")
 
 
+def reply_thread_participants(replies: DataFrame) -> DataFrame:
+    """Per top-level reply: its question and the distinct users who write in
+    its thread, its own writer included."""
+    roots = reply_roots(replies).where(F.col("root_id").isNotNull())
+    # Distinct writers come before the count, so a hot thread is spread over tasks.
+    writers = roots.join(replies.select("id", "user_id"), "id").select("root_id", "user_id").distinct()
+    counts = writers.groupBy("root_id").agg(F.count("user_id").alias("num_participants"))
+    heads = replies.where(F.col("parent_id").isNull()).select(F.col("id").alias("root_id"), "question_id")
+    return heads.join(counts, "root_id").select("root_id", "question_id", "num_participants")
+
+
+REPLY_THREAD_PARTICIPANTS_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT * FROM replies),
+t AS (
+  SELECT id AS root_id, question_id, id, user_id FROM r WHERE parent_id IS NULL
+  UNION ALL
+  SELECT t.root_id, t.question_id, r.id, r.user_id FROM t JOIN r ON r.parent_id = t.id
+)
+SELECT root_id, question_id, COUNT(DISTINCT user_id) AS num_participants FROM t GROUP BY root_id, question_id
+"""
+
+
 def question_max_reply_depth(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Per question: its replies and the deepest defined depth among them."""
     depths = reply_roots(replies).join(replies.select("id", "question_id"), "id")

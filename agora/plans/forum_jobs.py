@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import lookups, metrics, profiles, relations, similarity, sketches, threads, validation
+from agora.operators import engagement, lookups, metrics, profiles, relations, similarity, sketches, threads, validation
 from agora.schema import TABLES
-from agora.sources.tables import open_forum
+from agora.sources.tables import open_forum, table_path
 
 
 def user_average_karma(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +223,17 @@ def question_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.question_stats(f.questions, f.follows, f.replies, f.likes)
 
 
+def question_engagement_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    return engagement.question_engagement_ranking(f.questions, f.likes, f.follows, f.replies)
+
+
+def question_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = open_forum(spark, tables_dir)
+    times = [spark.read.parquet(table_path(tables_dir, name)).dropDuplicates(["id"]) for name in ("question_times", "reply_times")]
+    return engagement.question_response_times(f.questions, f.replies, *times)
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = open_forum(spark, tables_dir)
     return profiles.user_activity(f.users, f.questions, f.follows, f.replies, f.likes)
@@ -291,6 +302,10 @@ def reply_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.reply_thread_sizes(open_forum(spark, tables_dir).replies)
 
 
+def reply_thread_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.reply_thread_participants(open_forum(spark, tables_dir).replies)
+
+
 def question_max_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = open_forum(spark, tables_dir)
     return threads.question_max_reply_depth(f.questions, f.replies)
@@ -330,3 +345,10 @@ def approx_most_liked_questions(spark: SparkSession, tables_dir: str) -> DataFra
 def related_questions_by_likers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     f = open_forum(spark, tables_dir)
     return similarity.related_by_likers(f.raw("questions"), f.raw("question_likes"), n)
+
+
+def related_questions_by_followers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The same ranking by shared followers."""
+    f = open_forum(spark, tables_dir)
+    related = similarity.related_by_likers(f.raw("questions"), f.raw("question_follows"), n)
+    return related.withColumnRenamed("common_likers", "common_followers")
