@@ -8,8 +8,8 @@ are resolved by *pointer doubling*: every unresolved reply keeps a pointer
 to a reply further up and the number of links to it, and each round replaces
 the pointer by the pointer's pointer.  A chain of length L resolves in about
 log2(L) rounds, each one join of the unresolved replies with the state of
-all replies.  Each round's state is materialised in the shared checkpoint
-folder so the plan does not grow with the rounds.
+all replies.  Each round writes the replies it moved, and no others, to the
+shared checkpoint folder, so no round is computed again by a later one.
 
 A round that resolves nothing ends the loop: a reply ``L`` links below its
 root or break has replies at every smaller distance on its chain, so while
@@ -73,11 +73,10 @@ def resolve_chains(replies: DataFrame, with_path: bool = False, known: DataFrame
         )
         state = state.join(k.select("id"), "id", "left_anti").unionByName(k)
     state = cut_lineage(state)
-    pending = state.where(F.col("state") == PENDING).count()
-    while pending:
-        step = state.where(F.col("state") == PENDING).alias("p").join(
-            state.alias("t"), F.col("p.ptr") == F.col("t.id")
-        )
+    settled, pending = state.where(F.col("state") != PENDING), state.where(F.col("state") == PENDING)
+    left = pending.count()
+    while left:
+        step = pending.alias("p").join(settled.unionByName(pending).alias("t"), F.col("p.ptr") == F.col("t.id"))
         done = F.col("t.state") != PENDING
         stepped = step.select(
             F.col("p.id").alias("id"),
@@ -87,12 +86,15 @@ def resolve_chains(replies: DataFrame, with_path: bool = False, known: DataFrame
             (F.col("p.hops") + F.col("t.hops")).alias("hops"),
             trail(F.concat(F.col("p.trail"), F.col("t.trail"))).alias("trail"),
         )
-        state = cut_lineage(state.where(F.col("state") != PENDING).unionByName(stepped))
-        still = state.where(F.col("state") == PENDING).count()
-        if still == pending:
+        # Settled replies stay where an earlier round wrote them.
+        moved = cut_lineage(stepped)
+        settled = settled.unionByName(moved.where(F.col("state") != PENDING))
+        pending = moved.where(F.col("state") == PENDING)
+        still = pending.count()
+        if still == left:
             break
-        pending = still
-    out = state.select(
+        left = still
+    out = settled.unionByName(pending).select(
         "id",
         F.when(F.col("state") == PENDING, F.lit(LOOP)).otherwise(F.col("state")).alias("state"),
         F.when(F.col("state") == ROOT, F.col("root_id")).alias("root_id"),
