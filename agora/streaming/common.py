@@ -18,12 +18,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from agora.schema import TableSpec
 from agora.sources.snapshots import _fs_path, commit_table, committed_path, path_exists
 from agora.sources.work import work_root
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_path(path: str) -> str:
     """The file source needs a folder or a glob; a single file becomes a
@@ -54,6 +57,23 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream over all that has arrived since its checkpoint.
+
+    De-duplication remembers every key it has seen, so the state is kept in
+    RocksDB, on disk, and not in executor memory, unless the session names a
+    state store of its own.  A query reads the setting when it starts."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    if not chosen:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE)
+    run_available(query)
+
+
 class BatchLog:
     """A table written one committed folder per micro-batch.
 

@@ -29,7 +29,7 @@ from agora.operators.metrics import karma_ratio
 from agora.operators.threads import ROOT, resolve_chains
 from agora.schema import SAVE_LOGS, TABLES
 from agora.sources.tables import open_forum, table_path
-from agora.streaming.common import BatchLog, read_stream, run_available, stream_dir
+from agora.streaming.common import BatchLog, drain, read_stream, stream_dir
 
 _COUNT_SCHEMA = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("n", T.LongType())])
 
@@ -47,14 +47,8 @@ def stream_edge_counts(
     edges = read_stream(spark, source, spec, max_files_per_trigger)
     counts = edges.dropDuplicates(["id"]).groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
     log = BatchLog(spark, os.path.join(out, "counts"), _COUNT_SCHEMA)
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out, "checkpoint"))
+    drain(spark, writer.foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
     return log.read().groupBy("question_id").agg(F.max_by("n", "batch_id").alias("n"))
 
 
@@ -151,13 +145,8 @@ def stream_validate_likes(
     # admitted when it is delivered again after its user exists.
     valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
     for rows, log, name in ((valid, admitted, "checkpoint"), (checked.where(F.col("reason").isNotNull()), rejected, "checkpoint-quarantine")):
-        query = (
-            rows.writeStream.option("checkpointLocation", os.path.join(out, name))
-            .foreachBatch(lambda df, batch_id, log=log: log.write(df.distinct(), batch_id))
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_available(query)
+        writer = rows.writeStream.option("checkpointLocation", os.path.join(out, name))
+        drain(spark, writer.foreachBatch(lambda df, batch_id, log=log: log.write(df.distinct(), batch_id)))
     return admitted.read().select("id", "user_id", "question_id")
 
 
@@ -203,13 +192,7 @@ def stream_user_saves(
         rejected.write(bad, batch_id)
         df.unpersist()
 
-    query = (
-        saves.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    drain(spark, saves.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(sink))
     current = base.select("id", "fname", "lname", F.lit(None).cast("bigint").alias("seq")).unionByName(
         changes.read().select("id", "fname", "lname", "seq")
     )
@@ -267,13 +250,7 @@ def stream_reply_roots(
         waiting.write(chains.where(F.col("state") != ROOT).select("id", "parent_id"), batch_id)
         chains.unpersist()
 
-    query = (
-        replies.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    drain(spark, replies.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(sink))
     done = resolved.read().select("id", "root_id", F.col("hops").alias("depth"))
     last = waiting.read().agg(F.max("batch_id")).first()[0]
     rest = waiting.read().where(F.col("batch_id") == F.lit(last)) if last is not None else waiting.read()
