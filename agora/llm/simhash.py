@@ -2,11 +2,12 @@
 
 The hashes of a text's terms (pairs of neighbouring words, weighted by how
 often they occur) vote on each of 128 bits.  Similar texts get fingerprints
-that differ in few bits.  To find all fingerprints within a Hamming radius r,
-the bits are cut into r + 1 blocks: two such fingerprints agree in at least
-one block, so each block in turn is the key of a table, and only fingerprints
-with an equal key are compared.  Everything is built from Spark's own
-functions.
+that differ in few bits.  To find all fingerprints within a Hamming radius,
+the bits are dealt into groups, in one of which two such fingerprints differ
+in very few bits.  For each group there are several tables, each keyed by
+another choice of its bits, so that some table leaves out whichever bits
+differ.  Only fingerprints with an equal key are compared.  Everything is
+built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,9 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.llm.components import components
 from agora.sources.work import cut_lineage
 
 BITS = 128
+GROUPS = 4
+# Of 301 pairs of unequal texts with a Jaccard similarity of 0.8 or more (runs
+# of five words), 278 lie within 15 bits, and no pair below 0.5 does.
+RADIUS = 15
 # Fingerprints of one table entry that are compared at once.
 CHUNK = 256
 # Two counters of 32 bits share a number.
@@ -57,43 +63,89 @@ def written(high: Column, low: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(x), 16, "0") for x in (high, low))))
 
 
-def count_within(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """``high, low, n_within``: how many rows of ``prints`` have a fingerprint
-    within ``radius`` bits of each distinct one, itself included.
-
-    ``radius`` is 1 or 3, so that the blocks have whole widths.  The
-    fingerprints of one table entry meet in chunks, each with each, and only
-    counts leave the comparison, so an entry may be of any size."""
-    if radius not in (1, 3):
-        raise ValueError("radius must be 1 or 3")
-    width = BITS // (radius + 1)
-
-    def blocks(high: Column, low: Column) -> list[Column]:
-        if width == 64:
-            return [high, low]
-        return [F.shiftrightunsigned(high, 32), high.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(low, 32), low.bitwiseAND(0xFFFFFFFF)]
-
-    distinct = cut_lineage(prints.groupBy("high", "low").agg(F.count("*").alias("copies")))
-    table = distinct.select("high", "low", "copies", F.posexplode(F.array(*blocks(F.col("high"), F.col("low")))).alias("block", "value"))
-    full = table.groupBy("value", "block").agg(F.count("*").alias("n")).where("n > 1").select("value", "block", F.ceil(F.col("n") / CHUNK).alias("chunks"))
-    entries = table.join(full, ["value", "block"]).withColumn("chunk", F.pmod(F.xxhash64("high", "low"), "chunks"))
-    chunks = entries.groupBy("value", "block", "chunk").agg(F.collect_list(F.struct("high", "low", "copies")).alias("others"))
-    asking = entries.select("high", "low", "value", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk"))
-    met = asking.join(chunks, ["value", "block", "chunk"])
-    here = (F.col("high"), F.col("low"))
-
-    def counts(other: Column) -> Column:
-        there = (other["high"], other["low"])
-        # A pair that agrees in several blocks counts in the first of them.
-        first = F.lit(radius)
-        for k, (a, b) in reversed(list(enumerate(zip(blocks(*here), blocks(*there))))):
-            first = F.when(a == b, k).otherwise(first)
-        apart = distance(here, there)
-        return (apart > 0) & (apart <= radius) & (first == F.col("block"))
+def table_masks(radius: int) -> list[tuple[int, int]]:
+    """The bits that key each table, as masks of both halves.
+
+    In one group at most ``radius // GROUPS`` bits differ.  Its bits have
+    binary codes with one digit more than that, so some number shares an even
+    count of digits with the codes of all bits that differ.  The table of a
+    number is keyed by the bits whose codes share an odd count with it."""
+    numbers = 2 ** (radius // GROUPS + 1) - 1
+    masks = []
+    for group in range(GROUPS):
+        for number in range(1, numbers + 1):
+            mask = sum(1 << bit for k, bit in enumerate(range(group, BITS, GROUPS)) if ((k % numbers + 1) & number).bit_count() % 2)
+            masks.append(tuple(half - (half >> 63 << 64) for half in (mask >> 64, mask & (1 << 64) - 1)))
+    return masks
+
+
+def neighbours(prints: DataFrame, radius: int) -> DataFrame:
+    """``id, near, links`` for the distinct fingerprints ``id, high, low,
+    copies`` that have others within ``radius`` bits, a row for each place
+    where they meet: the sum of the others' copies, and smaller ids of others.
+    Along the links all neighbours can be reached.
+
+    The fingerprints of a large table entry meet in chunks, each with each,
+    and only one row for each leaves the comparison, so an entry may be of any
+    size."""
+    masks = F.array(*(
+        F.struct(F.lit(k).alias("table"), F.lit(high).cast("bigint").alias("high"), F.lit(low).cast("bigint").alias("low"))
+        for k, (high, low) in enumerate(table_masks(radius))
+    ))
+    keyed = prints.select("id", "high", "low", "copies", F.explode(masks).alias("mask")).select(
+        "id", "high", "low", "copies", "mask.table",
+        F.hash("mask.table", F.col("high").bitwiseAND(F.col("mask.high")), F.col("low").bitwiseAND(F.col("mask.low"))).alias("key"),
+    )
+    lists = (
+        keyed.withColumn("n", F.count("*").over(Window.partitionBy("table", "key"))).where("n > 1")
+        .withColumn("chunks", F.ceil(F.col("n") / CHUNK)).withColumn("chunk", F.pmod(F.xxhash64("high", "low"), "chunks"))
+        .groupBy("table", "key", "chunks", "chunk").agg(F.collect_list(F.struct("id", "high", "low", "copies")).alias("others"))
+    )
+    large = lists.where("chunks > 1")
+    asking = large.select("table", "key", F.col("others").alias("askers"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk"))
+    met = (
+        lists.where("chunks = 1").select("table", F.explode("others").alias("one"), "others")
+        .union(asking.join(large.select("table", "key", "chunk", "others"), ["table", "key", "chunk"]).select("table", F.explode("askers").alias("one"), "others"))
+    )
 
-    near = F.aggregate(F.filter("others", counts), F.lit(0).cast("bigint"), lambda total, x: total + x["copies"])
-    found = met.select("high", "low", near.alias("near")).where("near > 0").groupBy("high", "low").agg(F.sum("near").alias("near"))
-    return distinct.join(found, ["high", "low"], "left").select("high", "low", (F.col("copies") + F.coalesce("near", F.lit(0))).alias("n_within"))
+    def apart(a: Column, b: Column) -> Column:
+        return distance((a["high"], a["low"]), (b["high"], b["low"]))
+
+    def is_near(other: Column) -> Column:
+        one = F.col("one")
+        high, low = one["high"].bitwiseXOR(other["high"]), one["low"].bitwiseXOR(other["low"])
+        # A pair that agrees in several tables counts in the first of them.
+        before = F.exists(masks, lambda m: (m["table"] < F.col("table")) & (high.bitwiseAND(m["high"]) == 0) & (low.bitwiseAND(m["low"]) == 0))
+        return (one["id"] != other["id"]) & (apart(one, other) <= radius) & ~before
+
+    def add(total: Column, x: Column) -> Column:
+        # No link to a neighbour of one that is linked already: those two have
+        # smaller ids, so they are connected by links of their own.
+        new = (x["id"] < F.col("one.id")) & ~F.exists(total["links"], lambda y: apart(x, y) <= radius)
+        link = F.struct(x["id"].alias("id"), x["high"].alias("high"), x["low"].alias("low"))
+        return F.struct((total["near"] + x["copies"]).alias("near"), F.when(new, F.concat(total["links"], F.array(link))).otherwise(total["links"]).alias("links"))
+
+    none = F.struct(F.lit(0).cast("bigint").alias("near"), F.array().cast("array<struct<id:bigint,high:bigint,low:bigint>>").alias("links"))
+    found = F.aggregate(F.filter("others", is_near), none, add)
+    # Exploding none or one, where a condition would compare everything twice.
+    some = F.explode(F.filter(F.array(found), lambda x: x["near"] > 0))
+    return met.select("one.id", some.alias("found")).select("id", "found.near", F.col("found.links.id").alias("links"))
+
+
+def count_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``high, low, n_within, class_id`` for each distinct fingerprint of
+    ``prints`` (``id, high, low``): how many rows have a fingerprint within
+    ``radius`` bits, itself included, and the smallest id in the group that
+    such neighbours connect it to.  ``radius`` is at most 19."""
+    if not 0 <= radius <= 19:
+        raise ValueError("radius must be from 0 to 19")
+    distinct = cut_lineage(prints.groupBy("high", "low").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    found = cut_lineage(neighbours(distinct, radius))
+    near = found.groupBy("id").agg(F.sum("near").alias("near"))
+    classes = components(found.select(F.col("id").alias("a"), F.explode("links").alias("b")))
+    return distinct.join(near, "id", "left").join(classes, "id", "left").select(
+        "high", "low", (F.col("copies") + F.coalesce("near", F.lit(0))).alias("n_within"), F.coalesce("component", "id").alias("class_id")
+    )
 
 
 def followers(docs: DataFrame) -> DataFrame:
@@ -116,17 +168,18 @@ def followers(docs: DataFrame) -> DataFrame:
     return inside.join(F.broadcast(edges), "part").select("id", reader["id"].alias("reader"), reader["chars"].alias("reader_chars"))
 
 
-def compare_edits(docs: DataFrame, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def compare_edits(docs: DataFrame, radius: int = RADIUS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every text and of an edited version, to see how well
     they tell likeness.
 
     In the edited text the last half is replaced by as much of the start of
     the next document, by falling id (the first one after the last).  Returns
     ``id_col, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next, n_within``: likenesses are the share of equal
-    bits between the text's fingerprint and that of the edited text and the
-    next document, and ``n_within`` counts the other documents whose
-    fingerprints lie within ``radius`` bits.  A null text counts as empty; a
+    near_edited, near_next, n_within, class_id``: likenesses are the share of
+    equal bits between the text's fingerprint and that of the edited text and
+    the next document, ``n_within`` counts the other documents whose
+    fingerprints lie within ``radius`` bits, and ``class_id`` is the smallest
+    id in the group that such neighbours connect it to.  A null text counts as empty; a
     text without words has a fingerprint of zeros.  Rows that repeat an id
     count once, rows without an id are left out, other columns are ignored."""
     texts = (
@@ -148,7 +201,7 @@ def compare_edits(docs: DataFrame, radius: int = 3, id_col: str = "doc_id", text
         .agg(*(F.max(F.when(which, F.col(half))).alias(name + half) for which, name in ((own, ""), (edited, "edited_")) for half in ("high", "low")))
     )
     following = prints.select(F.col("id").alias("next_id"), F.col("high").alias("next_high"), F.col("low").alias("next_low"))
-    near = count_within(prints.select("high", "low"), radius)
+    near = count_within(prints.select("id", "high", "low"), radius)
     here = (F.col("high"), F.col("low"))
 
     def likeness(name: str) -> Column:
@@ -157,5 +210,5 @@ def compare_edits(docs: DataFrame, radius: int = 3, id_col: str = "doc_id", text
     return prints.join(following, "next_id").join(near, ["high", "low"]).select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", written(*here).alias("fingerprint"),
         written(F.col("edited_high"), F.col("edited_low")).alias("edited_fingerprint"),
-        likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), (F.col("n_within") - 1).alias("n_within"),
+        likeness("edited").alias("near_edited"), likeness("next").alias("near_next"), (F.col("n_within") - 1).alias("n_within"), "class_id",
     )

@@ -21,7 +21,7 @@ from agora.llm.packing import closest_fill, pack_texts
 from agora.llm.piece_bpe import encode_texts
 from agora.llm.quality import score_quality
 from agora.llm.secret_scan import redact_secrets, scan_secrets
-from agora.llm.simhash import compare_edits
+from agora.llm.simhash import compare_edits, count_within
 from agora.llm.vector_graph import nearest
 from agora.llm.warc import archive_pages
 
@@ -183,11 +183,33 @@ def test_fingerprints(docs, texts):
         edited = texts[d][: len(texts[d]) - half] + texts[after][:half]
         assert got[d].edited_sha256 == sha(edited) and got[d].n_chars == len(texts[d])
         assert got[d].near_next == 1 - (prints[d] ^ prints[after]).bit_count() / 128
-        assert got[d].n_within == sum((prints[d] ^ x).bit_count() <= 3 for x in prints.values()) - 1
+        near = [e for e, x in prints.items() if (prints[d] ^ x).bit_count() <= 15]
+        assert got[d].n_within == len(near) - 1
+        assert {got[e].class_id for e in near} == {got[d].class_id} and got[d].class_id <= d
     long = [r for d, r in got.items() if len(texts[d]) > 200]
     assert sum(r.near_edited > r.near_next for r in long) > 0.9 * len(long)
 
 
+@pytest.mark.parametrize("radius", [3, 8, 15])
+def test_fingerprints_within_a_radius(spark, radius):
+    rng = random.Random(radius)
+    prints = [rng.getrandbits(128) for _ in range(40)]
+    for _ in range(500):  # chains of neighbours, and a few that are just too far
+        changed = rng.sample(range(128), rng.choice([1, radius, radius, radius + 1]))
+        prints.append(rng.choice(prints) ^ sum(1 << b for b in changed))
+    # One entry of more fingerprints than are compared at once.
+    prints += [prints[0] ^ 1 << a ^ 1 << b for a in range(0, 128, 4) for b in range(2, 40, 4)] + prints[:5]
+    names = list(range(len(prints)))
+    near = [[j for j, y in enumerate(prints) if (x ^ y).bit_count() <= radius] for x in prints]
+    while (after := [min(names[j] for j in js) for js in near]) != names:
+        names = after
+    signed = [(k, *(h - (h >> 63 << 64) for h in (x >> 64, x & (1 << 64) - 1))) for k, x in enumerate(prints)]
+    found = count_within(spark.createDataFrame(signed, "id bigint, high bigint, low bigint"), radius).collect()
+    got = {(r.high, r.low): (r.n_within, r.class_id) for r in found}
+    assert len(found) == len(set(prints))
+    assert [got[high, low] for _, high, low in signed] == [(len(js), name) for js, name in zip(near, names)]
+
+
 def test_packing(docs, texts):
     assert sum(closest_fill({5: 3, 7: 1, 4: 2}, 16)) == 16 and closest_fill({9: 1}, 8) == []
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
