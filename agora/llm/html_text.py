@@ -4,9 +4,11 @@ The page is read once.  Text between block-level tags forms lines, and each
 line has a ratio of text to tags.  The ratios are smoothed with a Gaussian
 over neighbouring lines; lines above a threshold form the clusters of dense
 text.  The element that holds these clusters is the article, and all its
-lines are kept, so that short paragraphs between long ones survive.  Menus,
-headers, footers, sidebars, notices, adverts, forms, comments of readers,
-scripts and styles are left out wherever they stand.
+lines are kept, so that short paragraphs between long ones survive.  Menus, headers, footers, sidebars, notices,
+adverts, forms, comments of readers, scripts and styles are left out wherever
+they stand.  Some of them are known only by the names in their attributes, as
+in ``class="sidebar"``; an element so named that holds the article or most of
+the page, as in ``class="has-sidebar"``, only wraps it and is kept.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ LEFT_OUT_WORDS = set(
     "navbar navigation newsletter notice notices pagination popup promo promotion promoted related replies reply search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = set("comment comments disqus replies reply".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 WORDS = re.compile("[a-z]+")
 SPACES = re.compile(r"\s+")
@@ -55,6 +58,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, int]] = []  # elements that can hold an article
         self.path: tuple[int, ...] = ()
         self.kind: dict[int, str] = {}
+        self.named: dict[int, bool] = {}  # elements named as left out: whether as comments
         self.skipping, self.depth = "", 0
 
     def end_line(self) -> None:
@@ -63,37 +67,44 @@ class Lines(HTMLParser):
             self.lines.append((text, self.tags, self.path))
         self.parts, self.tags = [], 0
 
-    def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT:
-            return True
+    def left_out_words(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         if not named or tag in ("html", "body", "main"):
-            return False
-        words = WORDS.findall(named)
-        if tag == "article":  # a reader's comment can be an article of its own
-            return bool({"comment", "comments", "reply", "replies"} & set(words))
-        return not LEFT_OUT_WORDS.isdisjoint(words)
+            return set()
+        # A reader's comment can be an article of its own.
+        return (COMMENT_WORDS if tag == "article" else LEFT_OUT_WORDS).intersection(WORDS.findall(named))
+
+    def close_last(self) -> None:
+        self.open.pop()
+        self.path = tuple(n for _, n in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
-            # An article ends a menu or header that was never closed, and any
-            # block ends an open paragraph.
+            # An article ends a menu or header that was never closed.
             lost = tag in ("article", "main") and self.skipping in ("nav", "header", "head", "title")
-            if not (lost or self.skipping == "p" and tag in BLOCKS or self.skipping in ("head", "title") and tag == "body"):
+            if not (lost or self.skipping in ("head", "title") and tag == "body"):
                 self.depth += tag == self.skipping
                 return
             self.skipping = ""
         if tag in BLOCKS:
             self.end_line()
-        if tag not in VOID and self.unwanted(tag, attrs):
+            # Any block ends an open paragraph, and an item the one before it.
+            if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == tag == "li"):
+                self.close_last()
+        if tag in LEFT_OUT:
             self.skipping, self.depth = tag, 1
             return
         self.tags += 1
+        words = self.left_out_words(tag, attrs) if tag not in VOID else set()
         if tag == "br":
             self.parts.append(" ")
-        if tag in HOLDERS:
+        # Inside a named element its tag is followed too, to find its end.
+        if tag in HOLDERS or words or tag not in VOID and any(t == tag for t, _ in self.open):
             number = len(self.kind)
             self.kind[number] = tag
+            if words:
+                self.end_line()
+                self.named[number] = not COMMENT_WORDS.isdisjoint(words)
             self.open.append((tag, number))
             self.path = (*self.path, number)
 
@@ -111,10 +122,15 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        if tag in HOLDERS and any(t == tag for t, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
-            self.path = tuple(n for _, n in self.open)
+        if any(t == tag for t, _ in self.open):
+            if tag not in BLOCKS:
+                if self.open[-1][0] != tag:
+                    return
+                if self.open[-1][1] in self.named:
+                    self.end_line()
+            while self.open[-1][0] != tag:
+                self.open.pop()
+            self.close_last()
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -130,17 +146,47 @@ def dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= 0.5 * (smooth * length).sum() / length.sum()
 
 
+def without_left_out(page: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside all elements that are named as left out and do not
+    wrap the article or most of the page."""
+    if not page.named:
+        return page.lines
+    articles: dict[int, int] = {}
+    around: dict[int, tuple[int, ...]] = {}
+    wrapped: dict[int, int] = {}
+    free = total = 0
+    for text, _, path in page.lines:
+        named = [h for h in path if h in page.named]
+        free += 0 if named else len(text)
+        if not any(page.named[h] for h in named):
+            total += len(text)
+            for h in named:
+                wrapped[h] = wrapped.get(h, 0) + len(text)
+        for h in path:
+            if page.kind[h] in ("article", "main") and h >= max(named, default=0) and h not in page.named:
+                articles[h] = articles.get(h, 0) + len(text)
+                around[h] = path[: path.index(h)]
+    # A short article beside much other text is a teaser.
+    article = max(articles, key=articles.__getitem__, default=None)
+    if article is not None and 2 * articles[article] >= free:
+        wrappers = set(around[article])
+    else:
+        wrappers = {h for h, n in wrapped.items() if 2 * n > total}
+    return [line for line in page.lines if all(h in wrappers for h in line[2] if h in page.named)]
+
+
 def main_text(html: str) -> str:
     """The article of one page, a line for each of its blocks."""
     page = Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = without_left_out(page)
+    if not lines:
         return ""
     mass: dict[int, int] = {}
     total = 0
-    for (text, _, path), is_dense in zip(page.lines, dense(page.lines)):
+    for (text, _, path), is_dense in zip(lines, dense(lines)):
         if is_dense:
             total += len(text)
             for holder in path:
@@ -153,7 +199,7 @@ def main_text(html: str) -> str:
     chosen = min(articles or mains, default=None)
     if chosen is None:
         chosen = max((h for h, n in mass.items() if 10 * n >= 9 * total), default=None)
-    return "\n".join(text for text, _, path in page.lines if chosen is None or chosen in path)
+    return "\n".join(text for text, _, path in lines if chosen is None or chosen in path)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

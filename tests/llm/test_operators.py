@@ -157,6 +157,17 @@ def test_main_text(spark):
     assert main_text("<header>x<article><p>Kept &eacute;</p></article>") == "Kept é"
 
 
+def test_wrappers_named_after_what_they_hold():
+    story = "<p>A long paragraph for the reader to enjoy, and more.</p><p>Short.</p>"
+    text = "A long paragraph for the reader to enjoy, and more.\nShort."
+    side = "<div class=sidebar><ul><li>Other things<li class=share>Share</ul></div>"
+    assert main_text(f'<div class="content has-sidebar"><article>{story}</article>{side}</div>') == text
+    assert main_text(f'<main><div class="with-comments"><article>{story}</article>{side}</div></main>') == text
+    assert main_text(f'<div id="header-wrap">{story}{side}</div>') == text
+    assert main_text(f"<div>{story}</div><div class=related><article>Another story</article></div>") == text
+    assert main_text(f"{story}<p class=share>Share this<p>End <span class=ad>Buy <span>it</span> now</span>.") == text + "\nEnd\n."
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("aeiourstln", k=rng.randint(2, 9))) for _ in range(300)]
