@@ -3,8 +3,9 @@
 The page is read once.  Text between block-level tags forms lines, and each
 line has a ratio of text to tags.  The ratios are smoothed with a Gaussian
 over neighbouring lines; lines above a threshold form the clusters of dense
-text.  The element that holds these clusters is the article, and all its
-lines are kept, so that short paragraphs between long ones survive.  Menus, headers, footers, sidebars, notices,
+text.  The article or main element that holds most of these clusters is kept
+with all its lines, so that short paragraphs between long ones survive; a page
+without one is kept whole.  Menus, headers, footers, sidebars, notices,
 adverts, forms, comments of readers, scripts and styles are left out wherever
 they stand.  Some of them are known only by the names in their attributes, as
 in ``class="sidebar"``; an element so named that holds the article or most of
@@ -192,13 +193,11 @@ def main_text(html: str) -> str:
             for holder in path:
                 mass[holder] = mass.get(holder, 0) + len(text)
     # The outermost article with most of the dense text, else such a main
-    # element, else the innermost element that holds nearly all of it.
+    # element, else the whole page.
     most = [h for h, n in mass.items() if 2 * n > total]
     articles = [h for h in most if page.kind[h] == "article"]
     mains = [h for h in most if page.kind[h] == "main"]
     chosen = min(articles or mains, default=None)
-    if chosen is None:
-        chosen = max((h for h, n in mass.items() if 10 * n >= 9 * total), default=None)
     return "\n".join(text for text, _, path in lines if chosen is None or chosen in path)
 
 

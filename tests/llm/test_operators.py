@@ -168,6 +168,12 @@ def test_wrappers_named_after_what_they_hold():
     assert main_text(f"{story}<p class=share>Share this<p>End <span class=ad>Buy <span>it</span> now</span>.") == text + "\nEnd\n."
 
 
+def test_pages_without_an_article_are_kept_whole():
+    long = "A long paragraph for the reader to enjoy. " * 20
+    page = f"<body><nav>Home</nav><h1>Title</h1><div><p>{long}</p></div><div><p>A last word.</p></div><footer>(c)</footer></body>"
+    assert main_text(page) == f"Title\n{long.strip()}\nA last word."
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("aeiourstln", k=rng.randint(2, 9))) for _ in range(300)]
