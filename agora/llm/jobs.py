@@ -14,6 +14,9 @@ from agora.llm.piece_bpe import encode_texts
 from agora.llm.quality import score_quality
 from agora.llm.secret_scan import scan_secrets
 from agora.llm.simhash import compare_edits
+from agora.llm.source_divergence import source_divergence
+from agora.llm.token_alignment import align_tokenizers
+from agora.llm.vector_duplicates import near_duplicate_vectors
 from agora.llm.vector_graph import nearest
 from agora.llm.warc import archive_pages
 from agora.sources.tables import table_path
@@ -72,3 +75,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each part of every document lies in sequences of 4096 tokens."""
     return pack_texts(_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokenizers(_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of every source differ from those of its language."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that every vector belongs to."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
