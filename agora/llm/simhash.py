@@ -80,10 +80,9 @@ def table_masks(radius: int) -> list[tuple[int, int]]:
 
 
 def neighbours(prints: DataFrame, radius: int) -> DataFrame:
-    """``id, near, links`` for the distinct fingerprints ``id, high, low,
-    copies`` that have others within ``radius`` bits, a row for each place
-    where they meet: the sum of the others' copies, and smaller ids of others.
-    Along the links all neighbours can be reached.
+    """``id, near, outside`` for the distinct fingerprints ``id, high, low,
+    copies, name`` that have others within ``radius`` bits: the sum of the
+    others' copies, and the smallest name among those named otherwise.
 
     The fingerprints of a large table entry meet in chunks, each with each,
     and only one row for each leaves the comparison, so an entry may be of any
@@ -92,14 +91,14 @@ def neighbours(prints: DataFrame, radius: int) -> DataFrame:
         F.struct(F.lit(k).alias("table"), F.lit(high).cast("bigint").alias("high"), F.lit(low).cast("bigint").alias("low"))
         for k, (high, low) in enumerate(table_masks(radius))
     ))
-    keyed = prints.select("id", "high", "low", "copies", F.explode(masks).alias("mask")).select(
-        "id", "high", "low", "copies", "mask.table",
+    keyed = prints.select("id", "high", "low", "copies", "name", F.explode(masks).alias("mask")).select(
+        "id", "high", "low", "copies", "name", "mask.table",
         F.hash("mask.table", F.col("high").bitwiseAND(F.col("mask.high")), F.col("low").bitwiseAND(F.col("mask.low"))).alias("key"),
     )
     lists = (
         keyed.withColumn("n", F.count("*").over(Window.partitionBy("table", "key"))).where("n > 1")
         .withColumn("chunks", F.ceil(F.col("n") / CHUNK)).withColumn("chunk", F.pmod(F.xxhash64("high", "low"), "chunks"))
-        .groupBy("table", "key", "chunks", "chunk").agg(F.collect_list(F.struct("id", "high", "low", "copies")).alias("others"))
+        .groupBy("table", "key", "chunks", "chunk").agg(F.collect_list(F.struct("id", "high", "low", "copies", "name")).alias("others"))
     )
     large = lists.where("chunks > 1")
     asking = large.select("table", "key", F.col("others").alias("askers"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk"))
@@ -119,32 +118,38 @@ def neighbours(prints: DataFrame, radius: int) -> DataFrame:
         return (one["id"] != other["id"]) & (apart(one, other) <= radius) & ~before
 
     def add(total: Column, x: Column) -> Column:
-        # No link to a neighbour of one that is linked already: those two have
-        # smaller ids, so they are connected by links of their own.
-        new = (x["id"] < F.col("one.id")) & ~F.exists(total["links"], lambda y: apart(x, y) <= radius)
-        link = F.struct(x["id"].alias("id"), x["high"].alias("high"), x["low"].alias("low"))
-        return F.struct((total["near"] + x["copies"]).alias("near"), F.when(new, F.concat(total["links"], F.array(link))).otherwise(total["links"]).alias("links"))
+        other = F.when(x["name"] != F.col("one.name"), x["name"])
+        return F.struct((total["near"] + x["copies"]).alias("near"), F.least(total["outside"], other).alias("outside"))
 
-    none = F.struct(F.lit(0).cast("bigint").alias("near"), F.array().cast("array<struct<id:bigint,high:bigint,low:bigint>>").alias("links"))
+    none = F.struct(F.lit(0).cast("bigint").alias("near"), F.lit(None).cast("bigint").alias("outside"))
     found = F.aggregate(F.filter("others", is_near), none, add)
     # Exploding none or one, where a condition would compare everything twice.
     some = F.explode(F.filter(F.array(found), lambda x: x["near"] > 0))
-    return met.select("one.id", some.alias("found")).select("id", "found.near", F.col("found.links.id").alias("links"))
+    return met.select("one.id", some.alias("found")).groupBy("id").agg(F.sum("found.near").alias("near"), F.min("found.outside").alias("outside"))
 
 
 def count_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``high, low, n_within, class_id`` for each distinct fingerprint of
     ``prints`` (``id, high, low``): how many rows have a fingerprint within
     ``radius`` bits, itself included, and the smallest id in the group that
-    such neighbours connect it to.  ``radius`` is at most 19."""
+    such neighbours connect it to.  ``radius`` is at most 19.
+
+    Groups grow in rounds.  In each, a fingerprint names only one neighbour
+    outside its group, and the groups so linked are merged; one without such a
+    neighbour takes no part in later rounds."""
     if not 0 <= radius <= 19:
         raise ValueError("radius must be from 0 to 19")
     distinct = cut_lineage(prints.groupBy("high", "low").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    found = cut_lineage(neighbours(distinct, radius))
-    near = found.groupBy("id").agg(F.sum("near").alias("near"))
-    classes = components(found.select(F.col("id").alias("a"), F.explode("links").alias("b")))
-    return distinct.join(near, "id", "left").join(classes, "id", "left").select(
-        "high", "low", (F.col("copies") + F.coalesce("near", F.lit(0))).alias("n_within"), F.coalesce("component", "id").alias("class_id")
+    near = found = cut_lineage(neighbours(distinct.withColumn("name", F.col("id")), radius))
+    names = near.select("id", F.col("id").alias("name"))
+    while not (linked := found.where("outside is not null")).isEmpty():
+        links = linked.join(names, "id").groupBy(F.col("name").alias("a")).agg(F.min("outside").alias("b"))
+        merged = components(links).withColumnRenamed("id", "name")
+        names = cut_lineage(names.join(merged, "name", "left").select("id", F.coalesce("component", "name").alias("name")))
+        asking = distinct.join(linked.select("id"), "id").join(names, "id")
+        found = cut_lineage(neighbours(asking, radius))
+    return distinct.join(near.select("id", "near"), "id", "left").join(names, "id", "left").select(
+        "high", "low", (F.col("copies") + F.coalesce("near", F.lit(0))).alias("n_within"), F.coalesce("name", "id").alias("class_id")
     )
 
 
