@@ -13,9 +13,12 @@ padding.  Nothing is shuffled, and the work grows linearly with the text.
 from __future__ import annotations
 
 import heapq
+import json
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -28,35 +31,64 @@ from tokenizers import Tokenizer
 from agora.llm.files import read_local
 
 POOL = 4096
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+# How the tokenizer cuts lower-case text, and the same for the letters of
+# Latin-1 alone; a text with other characters is unusual.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \n\ta-z0-9ß-öø-ÿ]+").findall
+UNUSUAL = re.compile("[^ -~\n\tÀ-ÖØ-öø-ÿ]").search
+# The vocabulary names bytes that are no printable characters from 256 on.
+BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 # Sequences of one task are numbered from its partition index times this.
 SEQUENCES = 1 << 40
 
 
-class WordIds(dict):
-    """Ids of stretches without spaces, as little-endian 32-bit integers.
+class Remembered(dict):
+    """Ids of short stretches of text, as little-endian 32-bit integers."""
 
-    The tokenizer drops white space and never joins words, so encoding word by
-    word gives the ids of the whole text."""
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self.ids_of = ids_of
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        got = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= 64:
+    def __missing__(self, text: str) -> bytes:
+        got = pack(f"<{len(ids := self.ids_of(text))}I", *ids)
+        if len(text) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = got
+            self[text] = got
         return got
 
+
+class TextIds:
+    """Ids of texts under a tokenizer that drops white space and joins nothing
+    across it.
+
+    Texts of Western European letters are cut here into the pieces that the
+    tokenizer's model takes, which are far fewer than the words; other texts,
+    and those that may hold a special token, go word by word through the whole
+    tokenizer."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        steps = (json.loads(tokenizer)["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.cuts_plainly = SPLIT in [s["pattern"].get("Regex") for s in steps if s["type"] == "Split"]
+        self.model = self.tokenizer.model
+        self.by_piece = Remembered(self.piece_ids)
+        self.by_word = Remembered(lambda w: self.tokenizer.encode(w, add_special_tokens=False).ids)
+
+    def piece_ids(self, piece: str) -> list[int]:
+        if not piece.isascii():
+            piece = piece.encode("utf-8").decode("latin-1").translate(BYTE_NAMES)
+        return [token.id for token in self.model.tokenize(piece)]
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if self.cuts_plainly and "<|" not in text and not UNUSUAL(text):
+            return b"".join(map(self.by_piece.__getitem__, PIECES(text.lower())))
+        return b"".join(map(self.by_word.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: bytes) -> WordIds:
-    return WordIds(tokenizer.decode("utf-8"))
+def text_ids(tokenizer: bytes) -> TextIds:
+    return TextIds(tokenizer.decode("utf-8"))
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> list[int]:
@@ -190,12 +222,12 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_i
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary.value)
+        texts = text_ids(vocabulary.value)
         last = np.array([end_id], "<u4").tobytes()
         packer = Packer(capacity, TaskContext.get().partitionId() * SEQUENCES)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc, words.encode(text.as_py() or "") + last)
+                packer.add(doc, texts.encode(text.as_py() or "") + last)
             if packer.out:
                 yield table(packer.out)
                 packer.out = []
