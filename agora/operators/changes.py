@@ -29,6 +29,7 @@ class SaveResult:
     table: DataFrame      # the resulting table
     inserted: DataFrame   # (seq, id) of every insert
     rejected: DataFrame   # invalid saves with a reason
+    valid: DataFrame      # the other saves
 
 
 def max_id(raw: DataFrame) -> int:
@@ -83,7 +84,7 @@ def apply_saves(
     updated = apply_updates(base, valid, spec)
     inserts = assign_ids(valid.where(F.col("id").isNull()), max_raw_id, spec)
     table = updated.unionByName(inserts.select(*spec.columns))
-    return SaveResult(table=table, inserted=inserts.select("seq", "id"), rejected=rejected)
+    return SaveResult(table=table, inserted=inserts.select("seq", "id"), rejected=rejected, valid=valid)
 
 
 def flag_known(log: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from agora.functions.ranking import number_rows
 from agora.operators.metrics import edge_counts
 
+PARTS = 16
+
 
 def question_engagement_ranking(questions: DataFrame, likes: DataFrame, follows: DataFrame, replies: DataFrame) -> DataFrame:
     """All questions by their likes, follows and replies together, then by id.
@@ -27,13 +29,16 @@ def question_response_times(questions: DataFrame, replies: DataFrame, question_t
     seconds until then; NULLs where there is none.
 
     Times come as ``id, created_at``.  Replies dated before their question
-    answer nothing.  The earliest reply is an aggregate, so a question with very
-    many replies needs no task of its own."""
+    answer nothing.  The replies of each question are dealt to ``PARTS`` parts,
+    each with a copy of the question; the earliest answer of each part leaves
+    it, so those of a question with very many replies are spread over tasks."""
     asked = questions.select(F.col("id").alias("question_id"), F.col("user_id").alias("author"))
     asked = asked.join(question_times.select(F.col("id").alias("question_id"), F.col("created_at").alias("asked_at")), "question_id")
-    written = replies.select("id", "question_id", "user_id").join(reply_times.select("id", "created_at"), "id")
-    answers = written.join(asked, "question_id").where((F.col("user_id") != F.col("author")) & (F.col("created_at") >= F.col("asked_at")))
-    first = answers.groupBy("question_id", "asked_at").agg(F.min(F.struct("created_at", "id")).alias("first"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    written = replies.select("id", "question_id", "user_id").join(reply_times.select("id", "created_at"), "id").withColumn("part", F.pmod(F.hash("id"), F.lit(PARTS)))
+    answers = written.join(asked, ["question_id", "part"]).where((F.col("user_id") != F.col("author")) & (F.col("created_at") >= F.col("asked_at")))
+    of_part = answers.groupBy("question_id", "part", "asked_at").agg(F.min(F.struct("created_at", "id")).alias("first"))
+    first = of_part.groupBy("question_id", "asked_at").agg(F.min("first").alias("first"))
     seconds = F.timestamp_diff("MICROSECOND", F.col("asked_at"), F.col("first.created_at")) / 1e6
     timed = first.select("question_id", F.col("first.id").alias("first_reply_id"), seconds.alias("wait_seconds"))
     return questions.select(F.col("id").alias("question_id")).join(timed, "question_id", "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import engagement, lookups, metrics, profiles, relations, similarity, sketches, threads, validation
+from agora.operators import engagement, influence, lookups, metrics, profiles, relations, similarity, sketches, threads, validation
 from agora.schema import TABLES
 from agora.sources.tables import open_forum, table_path
 
@@ -352,3 +352,9 @@ def related_questions_by_followers(spark: SparkSession, tables_dir: str, n: int
     f = open_forum(spark, tables_dir)
     related = similarity.related_by_likers(f.raw("questions"), f.raw("question_follows"), n)
     return related.withColumnRenamed("common_likers", "common_followers")
+
+
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential every user is, by the influence of those who like their questions."""
+    f = open_forum(spark, tables_dir)
+    return influence.user_influence(f.raw("users"), f.questions, f.likes)

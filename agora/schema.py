@@ -105,3 +105,11 @@ SAVE_LOGS: dict[str, TableSpec] = {
     "questions": _save_log("question_saves", QUESTIONS),
     "replies": _save_log("reply_saves", REPLIES),
 }
+
+
+def times_of(table: str) -> TableSpec:
+    """When the rows of ``table`` were created, by the clock of the user's
+    device, and when they were received."""
+    name = {"questions": "question_times", "question_follows": "follow_times", "question_likes": "like_times", "replies": "reply_times"}[table]
+    time = T.TimestampNTZType()
+    return TableSpec(name, _struct(("id", L), ("created_at", time), ("received_at", time)), required=("received_at",), copies_share_key=True)

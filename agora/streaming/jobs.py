@@ -27,9 +27,10 @@ from agora.operators.changes import max_id
 from agora.operators.loading import load_users
 from agora.operators.metrics import karma_ratio
 from agora.operators.threads import ROOT, resolve_chains
-from agora.schema import SAVE_LOGS, TABLES
+from agora.schema import SAVE_LOGS, TABLES, times_of
+from agora.sources.snapshots import commit_table, fingerprint
 from agora.sources.tables import open_forum, table_path
-from agora.streaming.common import BatchLog, drain, read_stream, stream_dir
+from agora.streaming.common import BatchLog, add_up, drain, read_stream, stream_dir
 
 _COUNT_SCHEMA = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("n", T.LongType())])
 
@@ -49,6 +50,7 @@ def stream_edge_counts(
     log = BatchLog(spark, os.path.join(out, "counts"), _COUNT_SCHEMA)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out, "checkpoint"))
     drain(spark, writer.foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
+    log.compact(lambda rows: rows.groupBy("question_id").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id")))
     return log.read().groupBy("question_id").agg(F.max_by("n", "batch_id").alias("n"))
 
 
@@ -147,6 +149,7 @@ def stream_validate_likes(
     for rows, log, name in ((valid, admitted, "checkpoint"), (checked.where(F.col("reason").isNotNull()), rejected, "checkpoint-quarantine")):
         writer = rows.writeStream.option("checkpointLocation", os.path.join(out, name))
         drain(spark, writer.foreachBatch(lambda df, batch_id, log=log: log.write(df.distinct(), batch_id)))
+        log.compact()
     return admitted.read().select("id", "user_id", "question_id")
 
 
@@ -167,8 +170,10 @@ def stream_user_saves(
     of unknown ids change nothing.  An insert gets the next free id when it
     arrives: ids are consecutive after the largest raw id, in seq order
     within a micro-batch and in arrival order across micro-batches.  Saves
-    with a NULL name are quarantined.  Returns the current users."""
-    out = out or stream_dir(spark, "stream_user_saves", _source(tables_dir, "user_saves", source))
+    with a NULL name are quarantined.  Once the users table itself changes, the
+    log is applied to it from the start, so no new id meets an old one.
+    Returns the current users."""
+    out = out or stream_dir(spark, "stream_user_saves", _source(tables_dir, "user_saves", source), tables=(table_path(tables_dir, "users"),))
     f = open_forum(spark, tables_dir)
     base = load_users({"users": f.raw("users")})
     base_ids = base.select(F.col("id").alias("_base"))
@@ -193,6 +198,8 @@ def stream_user_saves(
         df.unpersist()
 
     drain(spark, saves.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(sink))
+    changes.compact()
+    rejected.compact()
     current = base.select("id", "fname", "lname", F.lit(None).cast("bigint").alias("seq")).unionByName(
         changes.read().select("id", "fname", "lname", "seq")
     )
@@ -251,8 +258,91 @@ def stream_reply_roots(
         chains.unpersist()
 
     drain(spark, replies.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(sink))
+    resolved.compact()
     done = resolved.read().select("id", "root_id", F.col("hops").alias("depth"))
     last = waiting.read().agg(F.max("batch_id")).first()[0]
     rest = waiting.read().where(F.col("batch_id") == F.lit(last)) if last is not None else waiting.read()
     pending = rest.select("id", F.lit(None).cast("bigint").alias("root_id"), F.lit(None).cast("bigint").alias("depth"))
     return done.unionByName(pending.join(done.select("id"), "id", "left_anti"))
+
+
+_STATS = {
+    "num_likes": ("question_likes", "row"), "distinct_likers": ("question_likes", "user"), "num_follows": ("question_follows", "row"),
+    "distinct_followers": ("question_follows", "user"), "num_replies": ("replies", "row"), "num_top_level": ("replies", "top"),
+}
+
+
+def stream_question_stats(
+    spark: SparkSession, tables_dir: str, sources: dict[str, str] | None = None, out: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One summary row per question, kept current while likes, follows and
+    replies arrive as three streams.
+
+    The streams are merged into one.  Each row leaves marks: one for itself
+    and, for likes and follows, one for its user on that question.  A mark seen
+    before is dropped, so rows delivered again count once and every user counts
+    once among a question's likers.  The marks are spread by their own keys,
+    whatever question they belong to, and each micro-batch writes only what it
+    adds to the counts.  The current summary is written as a table below
+    ``out`` and returned."""
+    paths = {table: _source(tables_dir, table, (sources or {}).get(table)) for table in ("question_likes", "question_follows", "replies")}
+    out = out or stream_dir(spark, "stream_question_stats", *paths.values())
+    arrived = None
+    for table, path in paths.items():
+        rows = read_stream(spark, path, TABLES[table], max_files_per_trigger)
+        second = F.when(F.col("parent_id").isNull(), F.struct(F.lit("top").alias("what"), F.col("id").alias("key"))) if table == "replies" else F.when(
+            F.col("user_id").isNotNull(), F.struct(F.lit("user").alias("what"), F.col("user_id").alias("key"))
+        )
+        marks = F.array_compact(F.array(F.struct(F.lit("row").alias("what"), F.col("id").alias("key")), second))
+        rows = rows.select(F.lit(table).alias("table"), "question_id", F.explode(marks).alias("mark")).select("table", "question_id", "mark.what", "mark.key")
+        arrived = rows if arrived is None else arrived.union(rows)
+    new = arrived.dropDuplicates(["table", "what", "key", "question_id"])
+    counts = [F.count_if((F.col("table") == table) & (F.col("what") == what)).alias(name) for name, (table, what) in _STATS.items()]
+    log = BatchLog(spark, os.path.join(out, "changes"), T.StructType([T.StructField(c, T.LongType()) for c in ("question_id", *_STATS)]))
+    writer = new.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
+    drain(spark, writer.foreachBatch(lambda df, batch_id: log.write(df.groupBy("question_id").agg(*counts), batch_id)))
+    log.compact(lambda rows: add_up(rows, ["question_id"]))
+    f = open_forum(spark, tables_dir)
+    now = f.questions.select(F.col("id").alias("question_id"), "user_id").join(add_up(log.read(), ["question_id"]), "question_id", "left")
+    last = log.read().agg(F.max("batch_id")).first()[0]
+    state = f"summary-{-1 if last is None else last}-{fingerprint(spark, {'questions': f.raw('questions')})}"
+    return commit_table(now.select("question_id", "user_id", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in _STATS)), out, state)
+
+
+_DAILY_SCHEMA = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("num_likes", T.LongType())])
+
+
+def stream_daily_likes(
+    spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None,
+    max_files_per_trigger: int | None = None, max_days_late: int = 2,
+) -> DataFrame:
+    """Likes per question and day, while the times of likes arrive as a stream.
+
+    A like counts for the date on the clock of the user's device.  One that is
+    received more than ``max_days_late`` days after the end of that date is
+    late: it is written to the table ``late`` below ``out`` and not counted.
+    Whether a like is late depends on its own times alone, so neither batches
+    nor the order of arrival matter.  Times without a like are ignored until
+    they are delivered again with the like present."""
+    source = _source(tables_dir, "like_times", source)
+    out = out or stream_dir(spark, "stream_daily_likes", source)
+    likes = open_forum(spark, tables_dir).raw("question_likes").select("id", "question_id").dropDuplicates(["id"])
+    spec = times_of("question_likes")
+    timed = read_stream(spark, source, spec, max_files_per_trigger).where("created_at is not null").join(likes, "id").dropDuplicates(["id"])
+    day = F.to_date("created_at")
+    is_late = F.col("received_at") > F.date_add(day, 1 + max_days_late).cast("timestamp_ntz")
+    checked = timed.withColumn("day", day).withColumn("late", F.coalesce(is_late, F.lit(False)))
+    counts = BatchLog(spark, os.path.join(out, "counts"), _DAILY_SCHEMA)
+    late = BatchLog(spark, os.path.join(out, "late"), T.StructType([*spec.schema.fields, T.StructField("question_id", T.LongType())]))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        counts.write(df.where("not late").groupBy("question_id", "day").agg(F.count("*").alias("num_likes")), batch_id)
+        late.write(df.where("late").select("id", "created_at", "received_at", "question_id"), batch_id)
+        df.unpersist()
+
+    drain(spark, checked.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint")).foreachBatch(sink))
+    counts.compact(lambda rows: add_up(rows, ["question_id", "day"]))
+    late.compact()
+    return add_up(counts.read(), ["question_id", "day"]).select("question_id", "day", "num_likes")

@@ -20,3 +20,10 @@ STREAM_VALIDATE_LIKES_SQL = """
 SELECT DISTINCT id, user_id, question_id FROM question_likes
 WHERE user_id IN (SELECT id FROM users) AND question_id IN (SELECT id FROM questions)
 """
+
+STREAM_DAILY_LIKES_SQL = """
+SELECT l.question_id, CAST(t.created_at AS DATE) AS day, COUNT(*) AS num_likes
+FROM (SELECT DISTINCT * FROM question_likes) l JOIN (SELECT DISTINCT * FROM like_times) t ON t.id = l.id
+WHERE t.received_at <= CAST(t.created_at AS DATE) + INTERVAL 3 DAY
+GROUP BY ALL
+"""
