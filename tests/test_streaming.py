@@ -2,15 +2,19 @@
 arrival order, and resume from their checkpoint without double counting."""
 
 import os
+import shutil
 import tempfile
+from datetime import date, datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from agora.plans import forum_jobs as J
 from agora.plans import save_jobs as S
-from agora.schema import TABLES
+from agora.schema import TABLES, times_of
+from agora.sources.tables import open_forum
 from agora.streaming import jobs as SJ
+from agora.streaming.common import BatchLog
 from tests.conftest import write_tables
 
 
@@ -81,3 +85,64 @@ def test_second_run_resumes_and_admits_late_users(spark):
         spark.createDataFrame(rows, TABLES[name].schema).write.mode("append").parquet(os.path.join(d, name))
     assert as_set(SJ.stream_validate_likes(spark, d)) == {(1, 1, 5), (2, 9, 5), (3, 1, 5)}
     assert as_set(SJ.stream_like_counts(spark, d)) == {(5, 3)}
+
+
+def write_file(rows, path):
+    """One table as a single Parquet file."""
+    folder = tempfile.mkdtemp(prefix="agora-stream-file-")
+    rows.coalesce(1).write.mode("append").parquet(os.path.join(folder, "t"))
+    part = next(n for n in os.listdir(os.path.join(folder, "t")) if n.endswith(".parquet"))
+    shutil.copyfile(os.path.join(folder, "t", part), path)
+
+
+def test_a_replaced_file_is_counted_afresh(spark):
+    folder = tempfile.mkdtemp(prefix="agora-stream-src-")
+    likes = [(1, 1, 5), (2, 2, 5), (3, 2, 6)]
+    path = os.path.join(folder, "question_likes.parquet")
+    write_file(spark.createDataFrame(likes, TABLES["question_likes"].schema), path)
+    assert as_set(SJ.stream_like_counts(spark, folder)) == {(5, 2), (6, 1)}
+    write_file(spark.createDataFrame([*likes[1:], (4, 3, 7), (9, 3, 7)], TABLES["question_likes"].schema), path)
+    assert as_set(SJ.stream_like_counts(spark, folder)) == {(5, 1), (6, 1), (7, 2)}
+
+
+def test_many_batches_are_compacted(spark, data_root):
+    likes = J.scan_question_likes(spark, f"{data_root}/sf0.001")
+    src = split_into_files(likes, 20, order=[F.xxhash64("id")])
+    out = tempfile.mkdtemp(prefix="agora-stream-out-", dir=spark.conf.get("spark.checkpoint.dir"))
+    got = as_set(SJ.stream_follow_counts(spark, "", source=src + "/*", out=out, max_files_per_trigger=1))
+    assert got == {tuple(r) for r in likes.dropDuplicates(["id"]).groupBy("question_id").count().collect()}
+    assert len(BatchLog(spark, os.path.join(out, "counts"), SJ._COUNT_SCHEMA)._committed()) == 1
+
+
+def test_question_stats_from_three_streams(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    tables = {"question_likes": 3, "question_follows": 1, "replies": 4}
+    sources = {t: split_into_files(open_forum(spark, sf).raw(t), n, order=[F.xxhash64("id")]) for t, n in tables.items()}
+    globs = {t: path + "/*" for t, path in sources.items()}
+    out = tempfile.mkdtemp(prefix="agora-stream-out-", dir=spark.conf.get("spark.checkpoint.dir"))
+    want = as_set(J.question_stats(spark, sf).select(*SJ.stream_question_stats(spark, sf, globs, out, 1).columns))
+    assert as_set(SJ.stream_question_stats(spark, sf, globs, out, 1)) == want
+    # Likes delivered again, under their own ids, change nothing.
+    open_forum(spark, sf).raw("question_likes").limit(40).coalesce(1).write.parquet(os.path.join(sources["question_likes"], "part999"))
+    assert as_set(SJ.stream_question_stats(spark, sf, globs, out, 1)) == want
+
+
+def test_daily_likes_set_late_ones_aside(spark):
+    def at(text):
+        return datetime.fromisoformat(text)
+
+    # Made-up times: the second like arrives exactly two days after its day.
+    times = [
+        (1, at("2024-05-01T23:59:59"), at("2024-05-02T00:00:00")), (2, at("2024-05-01T08:00:00"), at("2024-05-04T00:00:00")),
+        (3, at("2024-05-01T08:00:00"), at("2024-05-04T00:00:01")), (4, None, at("2024-05-01T00:00:00")), (5, at("2024-05-02T01:00:00"), at("2024-05-02T00:00:00")),
+        (9, at("2024-05-01T08:00:00"), at("2024-05-01T09:00:00")),
+    ]
+    d = write_tables(spark, {"question_likes": [(k, k, 7) for k in range(1, 6)]})
+    table = spark.createDataFrame(times, times_of("question_likes").schema)
+    table.where("id < 3").write.parquet(os.path.join(d, "like_times"))
+    out = tempfile.mkdtemp(prefix="agora-stream-out-", dir=spark.conf.get("spark.checkpoint.dir"))
+    assert as_set(SJ.stream_daily_likes(spark, d, out=out)) == {(7, date(2024, 5, 1), 2)}
+    table.where("id > 1").write.mode("append").parquet(os.path.join(d, "like_times"))
+    assert as_set(SJ.stream_daily_likes(spark, d, out=out)) == {(7, date(2024, 5, 1), 2), (7, date(2024, 5, 2), 1)}
+    late = BatchLog(spark, os.path.join(out, "late"), times_of("question_likes").schema).read()
+    assert [r.id for r in late.collect()] == [3]
