@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import engagement, influence, lookups, metrics, profiles, relations, similarity, sketches, threads, validation
-from agora.schema import TABLES
-from agora.sources.tables import open_forum, table_path
+from agora.operators import engagement, influence, lookups, metrics, profiles, relations, search, similarity, sketches, threads, timelines, validation
+from agora.schema import TABLES, times_of
+from agora.sources.snapshots import commit_table, snapshot_dir
+from agora.sources.tables import open_forum, read_table, table_path
 
 
 def user_average_karma(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,3 +359,40 @@ def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How influential every user is, by the influence of those who like their questions."""
     f = open_forum(spark, tables_dir)
     return influence.user_influence(f.raw("users"), f.questions, f.likes)
+
+
+def _times(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """When the rows of ``table`` were created, once for each id."""
+    spec = times_of(table)
+    return read_table(spark, table_path(tables_dir, spec.name), spec).dropDuplicates(["id"])
+
+
+def likes_at_reply_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many likes a question had when each of its replies came."""
+    f = open_forum(spark, tables_dir)
+    times = [_times(spark, tables_dir, t) for t in ("replies", "question_likes")]
+    return timelines.likes_at_reply_time(f.replies, f.likes, *times)
+
+
+def open_threads_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reply threads were going on at the same time, for every hour."""
+    roots = threads.reply_roots(open_forum(spark, tables_dir).replies)
+    return timelines.open_threads_by_hour(roots, _times(spark, tables_dir, "replies"))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Every visit of every user, with what was done in it."""
+    f = open_forum(spark, tables_dir)
+    kinds = {"num_questions": "questions", "num_follows": "question_follows", "num_likes": "question_likes", "num_replies": "replies"}
+    return timelines.user_sessions({name: (f.rows(t), _times(spark, tables_dir, t)) for name, t in kinds.items()}, pause_minutes)
+
+
+def question_search(spark: SparkSession, tables_dir: str, text: str = "Join TABLE error école", n: int = 10) -> DataFrame:
+    """The questions that best match some search words.
+
+    The index is written once for a state of the questions; later searches
+    only read it."""
+    f = open_forum(spark, tables_dir)
+    folder = snapshot_dir(spark, "question_search", {"questions": f.raw("questions")})
+    lengths = commit_table(search.question_lengths(f.questions), folder, "lengths")
+    return search.search(commit_table(search.word_index(f.questions), folder, "words"), lengths, text, n)
