@@ -3,18 +3,22 @@
 The page is read once.  Text between block-level tags forms lines, and each
 line has a ratio of text to tags.  The ratios are smoothed with a Gaussian
 over neighbouring lines; lines above a threshold form the clusters of dense
-text.  The article or main element that holds most of these clusters is kept
-with all its lines, so that short paragraphs between long ones survive; a page
-without one is kept whole.  Menus, headers, footers, sidebars, notices,
-adverts, forms, comments of readers, scripts and styles are left out wherever
-they stand.  Some of them are known only by the names in their attributes, as
-in ``class="sidebar"``; an element so named that holds the article or most of
-the page, as in ``class="has-sidebar"``, only wraps it and is kept.
+text, and these decide which part of the page is the article:
+
+* The article or main element that holds most of the dense text is kept with
+  all its lines, so that short paragraphs between long ones survive.
+* A page without one is kept, but for links outside the dense clusters.
+* Menus, headers, footers, sidebars, notices, adverts and forms are left out,
+  whether their tags or their names say so, as in ``class="sidebar"``.  One
+  that holds most of the dense text only wraps the article and is kept.
+
+Comments of readers, scripts and styles never belong to the text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,89 +29,108 @@ from pyspark.sql import functions as F
 
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
-)
-HOLDERS = set("article body div main section table td".split())
-# Elements that never belong to an article, and the words in the class, id or
-# role of others that do not.
-LEFT_OUT = set(
-    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg "
-    "template textarea title".split()
+    "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-LEFT_OUT_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice notices pagination popup promo promotion promoted related replies reply search "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is no text of the page.
+SKIPPED = set("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
+# Elements beside an article, by their tag or the words of their class, id or
+# role.  A name of other words, as "social-science", says something else.
+BESIDE = set("aside dialog footer form header menu nav".split())
+BESIDE_WORDS = set(
+    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies dialog disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice notices pagination popup promo promotion promoted related search share sharing sidebar social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 COMMENT_WORDS = set("comment comments disqus replies reply".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-WORDS = re.compile("[a-z]+")
+PLACE_WORDS = set(
+    "area bar block bottom box btn button buttons col column container content desktop form global icons inner item items left "
+    "link links list main media message mobile outer page panel post posts right row section signup site slot sticky tabs "
+    "text thread top unit user wrap wrapper".split()
+)
+WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 SPACES = re.compile(r"\s+")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
 
 
-class Lines(HTMLParser):
-    """Collects ``(text, tags, holders)`` for every line of a page."""
+def says(names: str) -> str:
+    """What the names of an element say it is: "comments", "beside" the
+    article, or nothing."""
+    found = ""
+    for name in names.split():
+        words = {w.lower() for w in WORDS.findall(name)}
+        if words <= BESIDE_WORDS | COMMENT_WORDS | PLACE_WORDS:
+            if words & COMMENT_WORDS:
+                return "comments"
+            if words & BESIDE_WORDS:
+                found = "beside"
+    return found
+
+
+class Page(HTMLParser):
+    """The elements of a page, each with its parent, and its lines: text, tags,
+    characters within links and the element around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.tag, self.parent, self.says = ["html"], [0], [""]
+        self.open, self.blocks = [0], [0]  # elements, and places of blocks among them
+        self.count = Counter()
+        self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
-        self.tags = 0
-        self.open: list[tuple[str, int]] = []  # elements that can hold an article
-        self.path: tuple[int, ...] = ()
-        self.kind: dict[int, str] = {}
-        self.named: dict[int, bool] = {}  # elements named as left out: whether as comments
+        self.tags = self.linked = 0
         self.skipping, self.depth = "", 0
 
     def end_line(self) -> None:
         text = SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, self.path))
-        self.parts, self.tags = [], 0
-
-    def left_out_words(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if not named or tag in ("html", "body", "main"):
-            return set()
-        # A reader's comment can be an article of its own.
-        return (COMMENT_WORDS if tag == "article" else LEFT_OUT_WORDS).intersection(WORDS.findall(named))
+            self.lines.append((text, self.tags, self.linked, self.open[-1]))
+        self.parts, self.tags, self.linked = [], 0, 0
 
-    def close_last(self) -> None:
-        self.open.pop()
-        self.path = tuple(n for _, n in self.open)
+    def close_down_to(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.count[self.tag[element]] -= 1
+        del self.open[place:]
+        while self.blocks[-1] >= place:
+            self.blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
-            # An article ends a menu or header that was never closed.
-            lost = tag in ("article", "main") and self.skipping in ("nav", "header", "head", "title")
-            if not (lost or self.skipping in ("head", "title") and tag == "body"):
+            if not (self.skipping in ("head", "title") and tag in ("article", "body", "main")):
                 self.depth += tag == self.skipping
                 return
             self.skipping = ""
         if tag in BLOCKS:
             self.end_line()
             # Any block ends an open paragraph, and an item the one before it.
-            if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == tag == "li"):
-                self.close_last()
-        if tag in LEFT_OUT:
+            last = self.tag[self.open[self.blocks[-1]]]
+            if last == "p" or last == tag == "li":
+                self.close_down_to(self.blocks[-1])
+        if tag in SKIPPED:
             self.skipping, self.depth = tag, 1
             return
         self.tags += 1
-        words = self.left_out_words(tag, attrs) if tag not in VOID else set()
         if tag == "br":
             self.parts.append(" ")
-        # Inside a named element its tag is followed too, to find its end.
-        if tag in HOLDERS or words or tag not in VOID and any(t == tag for t, _ in self.open):
-            number = len(self.kind)
-            self.kind[number] = tag
-            if words:
-                self.end_line()
-                self.named[number] = not COMMENT_WORDS.isdisjoint(words)
-            self.open.append((tag, number))
-            self.path = (*self.path, number)
+        if tag in VOID:
+            return
+        kind = says(" ".join(v for k, v in attrs if v and k in ("class", "id", "role"))) if attrs and tag not in ("html", "body", "main") else ""
+        if tag == "article" and kind == "beside":
+            kind = ""  # but a reader's comment can be an article of its own
+        # An article has a header of its own.
+        if tag in BESIDE and not (tag == "header" and self.count["article"]):
+            kind = kind or "beside"
+        if kind:
+            self.end_line()
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
+        self.parent.append(self.open[-1])
+        self.open.append(len(self.tag))
+        self.tag.append(tag)
+        self.says.append(kind)
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -123,82 +146,82 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        if any(t == tag for t, _ in self.open):
-            if tag not in BLOCKS:
-                if self.open[-1][0] != tag:
-                    return
-                if self.open[-1][1] in self.named:
-                    self.end_line()
-            while self.open[-1][0] != tag:
-                self.open.pop()
-            self.close_last()
+        if not self.count[tag]:
+            return
+        if tag in BLOCKS:
+            while self.tag[self.open[self.blocks[-1]]] != tag:
+                self.close_down_to(self.blocks[-1])
+            self.close_down_to(self.blocks[-1])
+        elif self.tag[self.open[-1]] == tag:
+            if self.says[self.open[-1]]:
+                self.end_line()
+            self.close_down_to(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
+            if self.count["a"]:
+                self.linked += len(data)
 
 
-def dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def dense(lines: list[tuple[str, int, int, int]]) -> np.ndarray:
     """Which lines lie in clusters of dense text: the smoothed ratio of text
     to tags is at least the half of its mean, weighted by text length."""
-    length = np.array([len(text) for text, _, _ in lines], dtype=float)
-    ratio = length / np.maximum(1, [tags for _, tags, _ in lines])
+    length = np.array([len(line[0]) for line in lines], dtype=float)
+    ratio = length / np.maximum(1, [line[1] for line in lines])
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, mode="valid")
     return smooth >= 0.5 * (smooth * length).sum() / length.sum()
 
 
-def without_left_out(page: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The lines outside all elements that are named as left out and do not
-    wrap the article or most of the page."""
-    if not page.named:
-        return page.lines
-    articles: dict[int, int] = {}
-    around: dict[int, tuple[int, ...]] = {}
-    wrapped: dict[int, int] = {}
-    free = total = 0
-    for text, _, path in page.lines:
-        named = [h for h in path if h in page.named]
-        free += 0 if named else len(text)
-        if not any(page.named[h] for h in named):
-            total += len(text)
-            for h in named:
-                wrapped[h] = wrapped.get(h, 0) + len(text)
-        for h in path:
-            if page.kind[h] in ("article", "main") and h >= max(named, default=0) and h not in page.named:
-                articles[h] = articles.get(h, 0) + len(text)
-                around[h] = path[: path.index(h)]
-    # A short article beside much other text is a teaser.
-    article = max(articles, key=articles.__getitem__, default=None)
-    if article is not None and 2 * articles[article] >= free:
-        wrappers = set(around[article])
-    else:
-        wrappers = {h for h, n in wrapped.items() if 2 * n > total}
-    return [line for line in page.lines if all(h in wrappers for h in line[2] if h in page.named)]
-
-
 def main_text(html: str) -> str:
     """The article of one page, a line for each of its blocks."""
-    page = Lines()
+    page = Page()
     page.feed(html)
     page.close()
     page.end_line()
-    lines = without_left_out(page)
-    if not lines:
+    if not page.lines:
         return ""
-    mass: dict[int, int] = {}
-    total = 0
-    for (text, _, path), is_dense in zip(lines, dense(lines)):
-        if is_dense:
-            total += len(text)
-            for holder in path:
-                mass[holder] = mass.get(holder, 0) + len(text)
-    # The outermost article with most of the dense text, else such a main
-    # element, else the whole page.
-    most = [h for h, n in mass.items() if 2 * n > total]
-    articles = [h for h in most if page.kind[h] == "article"]
-    mains = [h for h in most if page.kind[h] == "main"]
-    chosen = min(articles or mains, default=None)
-    return "\n".join(text for text, _, path in lines if chosen is None or chosen in path)
+    is_dense, parent, n = dense(page.lines), page.parent, len(page.tag)
+
+    def inside(of_line: list[int]) -> list[int]:
+        """Sums over the lines in each element, at any depth."""
+        sums = [0] * n
+        for (*_, element), value in zip(page.lines, of_line):
+            sums[element] += value
+        for element in range(n - 1, 0, -1):
+            sums[parent[element]] += sums[element]
+        return sums
+
+    comments = [False] * n
+    articles = [0] * n
+    for element in range(1, n):
+        comments[element] = comments[parent[element]] or page.says[element] == "comments"
+    for element in range(n - 1, 0, -1):
+        own = page.tag[element] in ("article", "main") and not comments[element]
+        articles[parent[element]] += articles[element] + own
+    mass = inside([len(text) * bool(d) * (not comments[e]) for (text, *_, e), d in zip(page.lines, is_dense)])
+    lines = inside([1] * len(page.lines))
+
+    def wraps(element: int) -> bool:
+        """Whether it holds the article: most of the dense text, and an article
+        element if the page has any."""
+        holds = articles[element] if articles[0] else lines[element] > 1 and page.tag[element] in ("div", "form", "section")
+        return holds and 2 * mass[element] > mass[0]
+
+    out = [False] * n
+    for element in range(1, n):
+        out[element] = out[parent[element]] or comments[element] or page.says[element] == "beside" and not wraps(element)
+    kept = [(line, d) for line, d in zip(page.lines, is_dense) if not out[line[3]]]
+    mass = inside([len(line[0]) * bool(d) * (not out[line[3]]) for line, d in zip(page.lines, is_dense)])
+    # The outermost article with most of the dense text, else such a main element.
+    most = [e for e in range(1, n) if 2 * mass[e] > mass[0]]
+    chosen = next((e for tag in ("article", "main") for e in most if page.tag[e] == tag), None)
+    if chosen is None:
+        return "\n".join(line[0] for line, d in kept if d or 2 * line[2] <= len(line[0]))
+    within = [False] * n
+    for element in range(chosen, n):
+        within[element] = element == chosen or within[parent[element]]
+    return "\n".join(line[0] for line, _ in kept if within[line[3]])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:
