@@ -1,11 +1,14 @@
 """Finding secrets in text: fixed patterns plus a model of random strings.
 
 Three patterns find secrets that have a known form.  Others only look random,
-so two Markov models of characters are trained over the whole corpus: one of
-random strings (the secrets the patterns find, and digests of the document
-ids written as base64 and hex), one of the ordinary identifiers and words
-around them.  A further stretch of identifier characters counts as a secret
-where the log-likelihood ratio of the two models is high enough.
+so two Markov models of characters are trained: one of random strings (the
+secrets the patterns find, and digests of the document ids written as base64
+and hex), one of ordinary identifiers.  The latter are labelled samples, made
+by joining words as programmers do (CamelCase, snake_case, paths): the words of
+the corpus and some common ones of programs.  A further stretch of identifier
+characters counts as a secret where the log-likelihood ratio of the two models
+is high enough, both in all and for each character, so that no ordinary name
+gets there by its length.
 """
 
 from __future__ import annotations
@@ -33,11 +36,28 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1  # code 0 is any other character
 CODES = np.zeros(256, dtype="int64")
 CODES[list(ALPHABET.encode())] = np.arange(1, SIZE)
-# Shortest stretch worth scoring, and the ratio (in nats) that makes it a secret.
+# Shortest stretch worth scoring, the different characters it must hold, and the
+# ratios (in nats) that make it a secret: in all, and for each character.
 MIN_RANDOM = 20
-MIN_RATIO = 40.0
+MIN_CHARACTERS = 8
+MIN_RATIO = 2.0
+MIN_MEAN_RATIO = 0.05
+# Common words in the names that programs use.
+PROGRAM_WORDS = (
+    "abstract access account action adapter add admin api app apply archive args array asset async attribute auth base batch bean block body "
+    "buffer build button cache call category change channel check child class clean client close cluster code collection column command comment "
+    "common compare component config connection container content context control convert copy count create current custom data database date "
+    "debug default delete descriptor details device directory display document download driver dynamic element email enable encoder entity error "
+    "event example exception execute export factory feature field file filter find flag folder format framework function generate get global group "
+    "handler hash header height helper history http image import index info init input instance integration interface internal invalid item job "
+    "json key label language layout length level library line link list listener load local lock log login manager map master max memory menu "
+    "message method model module monitor name network node notification number object operation option order output owner package page parameter "
+    "parent parse password"
+).split()
 CANDIDATE = re.compile(f"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 
+LETTERS = re.compile("[A-Za-z]+|[0-9]{1,4}")
+
 Span = tuple[int, int, int]  # start, index of the kind, end
 
 
@@ -59,6 +79,12 @@ def transitions(text: str) -> np.ndarray:
     return np.bincount(codes[:-1] * SIZE + codes[1:], minlength=SIZE * SIZE)
 
 
+def identifiers(words: list[str]) -> str:
+    """The words joined in the ways that names are made of them."""
+    lower = [w.lower() for w in words]
+    return " ".join(["".join(map(str.capitalize, words)), *(mark.join(lower) for mark in "_-/ "), "_".join(words).upper()])
+
+
 def count_transitions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Transition counts over all documents: ``random boolean, pair, n``, at
     most two rows for each pair of characters."""
@@ -74,7 +100,8 @@ def count_transitions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     at = max(at, end)
                 digest = hashlib.sha256(str(doc.as_py()).encode()).digest()
                 secret += [b64encode(digest).decode().rstrip("="), digest.hex()]
-                totals[0] += transitions(" ".join([*plain, text[at:]]))
+                # Long stretches may be random themselves.
+                totals[0] += transitions(identifiers(LETTERS.findall(CANDIDATE.sub(" ", " ".join([*plain, text[at:]])))))
                 totals[1] += transitions(" ".join(secret))
         label, pair = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
@@ -92,13 +119,22 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     seen = np.ones((2, SIZE * SIZE))
     for row in counts.collect():  # at most 2 x SIZE x SIZE rows
         seen[int(row["random"]), row["pair"]] += row["n"]
-    inner = seen.reshape(2, SIZE, SIZE)[:, 1:, 1:]  # transitions inside an identifier
-    chance = np.log(inner / inner.sum(axis=2, keepdims=True))
+    shuffled = [w for k in (1, 7, 11, 13) for w in PROGRAM_WORDS[::k] + PROGRAM_WORDS[::-k] + ["2", "10", "2024"]]
+    common = 1 + transitions(identifiers(shuffled) + f" {ALPHABET[:62]} " * 20)
+    inner = np.stack([*seen, common]).reshape(3, SIZE, SIZE)[:, 1:, 1:]  # transitions inside an identifier
+    chance = inner / inner.sum(axis=2, keepdims=True)
     ratios = np.zeros((SIZE, SIZE))
-    ratios[1:, 1:] = chance[1] - chance[0]
+    # A name may be made of words of either kind.
+    ratios[1:, 1:] = np.log(chance[1]) - np.log((chance[0] + chance[2]) / 2)
     return ratios
 
 
+def looks_random(stretch: str, ratios: np.ndarray) -> bool:
+    codes = CODES[np.frombuffer(stretch.encode("ascii"), dtype="uint8")]
+    ratio = ratios[codes[:-1], codes[1:]].sum()
+    return ratio >= max(MIN_RATIO, MIN_MEAN_RATIO * len(stretch)) and len(set(stretch)) >= MIN_CHARACTERS
+
+
 def find_spans(text: str, ratios: np.ndarray) -> list[Span]:
     """Pattern spans, and random-looking stretches that touch none of them."""
     known = pattern_spans(text)
@@ -108,8 +144,7 @@ def find_spans(text: str, ratios: np.ndarray) -> list[Span]:
             at += 1
         if at < len(known) and known[at][0] < m.end():
             continue
-        codes = CODES[np.frombuffer(m[0].encode("ascii"), dtype="uint8")]
-        if ratios[codes[:-1], codes[1:]].sum() >= MIN_RATIO:
+        if looks_random(m[0], ratios):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

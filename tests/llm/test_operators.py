@@ -4,6 +4,7 @@ small made-up rows with nulls, repeats and odd texts."""
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -13,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from agora.llm import source_divergence as source_divergence_module
 from agora.llm.files import vocabulary
 from agora.llm.html_text import extract_text, main_text
 from agora.llm.line_dedup import drop_repeated_lines
@@ -22,6 +24,9 @@ from agora.llm.piece_bpe import encode_texts
 from agora.llm.quality import score_quality
 from agora.llm.secret_scan import redact_secrets, scan_secrets
 from agora.llm.simhash import compare_edits, count_within
+from agora.llm.source_divergence import source_divergence
+from agora.llm.token_alignment import align_tokenizers, byte_values
+from agora.llm.vector_duplicates import near_duplicate_vectors
 from agora.llm.vector_graph import nearest
 from agora.llm.warc import archive_pages
 
@@ -269,5 +274,132 @@ def test_empty_tables_give_empty_results(spark):
     for result in (
         encode_texts(docs, vocabulary("piece_bpe_32k.model")), near_duplicates(docs), drop_repeated_lines(docs), scan_secrets(docs), compare_edits(docs),
         pack_texts(docs, vocabulary("word_bpe_49k.json")), score_quality(docs, labels), archive_pages(pages), extract_text(pages), nearest(vectors, F.lit(True)),
+        align_tokenizers(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")), source_divergence(docs.selectExpr("*", "'' AS lang", "'' AS source")),
+        near_duplicate_vectors(vectors.selectExpr("*", "1 AS label")),
     ):
         assert result.count() == 0
+
+
+def test_names_stay_and_random_keys_are_found(spark):
+    # Made-up keys without a known form, one in each text, and ordinary names.
+    rng = random.Random(6)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(symbols, k=rng.randint(24, 40))) for _ in range(300)]
+    names = [
+        "AbstractSingletonProxyFactoryBean", "docs/api/v2/reference/users/get-user-by-id/examples", "-" * 30, "=" * 40,
+        "user_authentication_token_expiry_seconds", "SPRING_DATASOURCE_HIKARI_MAXIMUM_POOL_SIZE", "blog/2024/05/17/how-to-bake-bread-at-home",
+        "internationalisation_of_software", "org/springframework/boot/autoconfigure/SpringBootApplication", symbols,
+    ]
+    rows = [(k, f"see {x} there") for k, x in enumerate(keys + names)] + [(1000 + k, t) for k, t in enumerate(some_texts())]
+    found = {r.doc_id: r.n_random for r in scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum(found[k] for k in range(len(keys))) >= 0.95 * len(keys)
+    assert not any(found[len(keys) + k] for k in range(len(names)))
+
+
+LONG = "A long paragraph for the reader to enjoy, and more of it still to come."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<body><form action=x><nav>Home</nav><article><h1>T</h1><p>{LONG}</article></form>", ["T", LONG]),
+        (f"<body><form action=x><nav>Home</nav><div><h1>T</h1><p>{LONG}</div></form>", ["T", LONG]),
+        (f'<article><p>{LONG}<div class="social-science"><p>{LONG}</div><p id="search-results">Few.</article>', [LONG, LONG, "Few."]),
+        (f"<article><header><h1>T</h1></header><p>{LONG}</article>", ["T", LONG]),
+        ("".join(f"<p><a href=x>Menu {i}</a></p>" for i in range(30)) + f"<h1>T</h1><p>{LONG}<p>{LONG}<p>Short.", ["T", LONG, LONG, "Short."]),
+        ("<div>" * 50_000 + LONG + "</div>" * 50_000, [LONG]),
+    ],
+    ids=["form around an article", "form around a page", "names of other words", "header of an article", "links before the text", "deeply nested"],
+)
+def test_density_chooses_the_text(page, text):
+    assert main_text(page) == "\n".join(text)
+
+
+def test_token_alignment_equals_brute_force(spark, docs, texts):
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    pieces = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    values = byte_values()
+    names = {i: bytes(values[c] for c in t) for t, i in tokenizer.get_vocab().items() if all(c in values for c in t)}
+
+    def ends(parts):
+        return {int(end): k for k, end in enumerate(np.cumsum([len(p) for p in parts]))}
+
+    more = {9000: "a▁b", 9001: " <|endoftext|> <s>\n\n x"}
+    table = docs.union(spark.createDataFrame([(k, t, 0, "", "") for k, t in more.items()], docs.schema))
+    links, rows = {}, {}
+    for d, text in {**texts, **more}.items():
+        a = tokenizer.encode(" " + text, add_special_tokens=False).ids if text else []
+        b = pieces.encode(text)
+        of_b = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i in b for p in [pieces.id_to_piece(i)]]
+        if b"".join(of_b) != f" {text}".encode() or not text:
+            links[d], rows[d] = [], (0, 0, "")
+            continue
+        at_a, at_b = ends([names[i] for i in a]), ends(of_b)
+        cuts = [(at_a[e] + 1, at_b[e] + 1) for e in sorted(at_a.keys() & at_b.keys())]
+        links[d] = [(a[i - 1], b[j - 1]) for i, j in cuts]
+        groups = (f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip([(0, 0), *cuts], cuts))
+        rows[d] = (len(a), len(b), sha(";".join(groups)))
+    counts = Counter(pair for found in links.values() for pair in found)
+    most = defaultdict(int)
+    for (_, j), n in counts.items():
+        most[j] = max(most[j], n)
+    assert not links[9000] and links[9001]
+    for r in align_tokenizers(table, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")).collect():
+        mine = links[r.doc_id]
+        assert (r.n_a, r.n_b, r.groups_sha256) == rows[r.doc_id] and r.n_groups == r.n_links == len(mine)
+        assert (r.n_best, r.count_sum) == (sum(counts[p] == most[p[1]] for p in mine), sum(counts[p] for p in mine))
+
+
+def test_source_divergence_equals_brute_force(spark, monkeypatch):
+    # Small bounds, so that several shards, passes and blocks are needed.
+    for name, value in (("SHARD_TERMS", 50), ("BROADCAST", 2000), ("BLOCK", 16), ("HELD_TERMS", 40)):
+        monkeypatch.setattr(source_divergence_module, name, value)
+    rng = random.Random(4)
+    rows = [(rng.choice(["en", "de"]), rng.choice(["web", "web", "book", None]), t, "x") for t in some_texts() * 4]
+    rows += [("fr", "web", "É é", "x"), ("fr", "book", None, "x"), (None, "alone", "One one ONE", "x")]
+    held, counts = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text, _ in rows:
+        words = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        held[lang or ""].update(set(words))
+        counts[lang or "", source or ""].update(words)
+    want = {}
+    for lang, docs_of in held.items():
+        kept = [w for w, n in docs_of.items() if n >= 3]
+
+        def shares(of):
+            total = sum(of[w] for w in kept) + len(kept)
+            return [1 + 10**9 * (of[w] + 1) // total for w in kept]
+
+        groups = {s: c for (one, s), c in counts.items() if one == lang}
+        p, q = {s: shares(c) for s, c in groups.items()}, shares(sum(groups.values(), Counter()))
+        for s in groups:
+            pairs = [(o, sum((a - b) ** 2 // b for a, b in zip(p[s], p[o]))) for o in groups if o != s]
+            own = [(w, (a - b) ** 2 // b) for w, a, b in zip(kept, p[s], q) if groups[s][w] and a > b]
+            for part, found, top in (("pair", pairs, None), ("term", own, 30)):
+                for rank, (item, value) in enumerate(sorted(found, key=lambda x: (-x[1], x[0].encode()))[:top], 1):
+                    want[lang, s, part, item] = (value, rank)
+    table = spark.createDataFrame(rows, "lang string, source string, text string, term string")
+    got = source_divergence(table, top=30).collect()
+    assert {(r.lang, r.source, r.part, r.item): (r.value, r.rank) for r in got} == want and len(got) == len(want)
+
+
+def test_near_duplicate_vectors_equal_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(700, 16))
+    vectors[100:400] = vectors[100] + rng.normal(size=(300, 16)) * 0.25  # a large group of near copies
+    vectors[400:430] = vectors[0]
+    for k in range(500, 700, 2):
+        vectors[k + 1] = vectors[k] * 3 + rng.normal(size=16) * 0.4
+    labels = [None if k % 50 == 0 else k % 7 % 2 for k in range(700)]
+    rows = [(k, v.tolist(), label, 1) for k, (v, label) in enumerate(zip(vectors, labels))]
+    odd = [(800, None, 1, 1), (801, [0.0] * 16, 1, 1), (802, [float("nan")] * 16, 1, 1), (803, [None] * 16, 1, 1), (804, [1.0], 1, 1)]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int, id int")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    known = np.array([-1 if x is None else x for x in labels])
+    linked = (unit @ unit.T >= 0.93) & (known[:, None] == known) & (known >= 0) & ~np.eye(700, dtype=bool)
+    names = np.arange(700)
+    while (after := np.minimum(names, np.where(linked, names, 700).min(axis=1))).tolist() != names.tolist():
+        names = after
+    assert [(got[k].n_links, got[k].component_id, got[k].kept) for k in range(700)] == [(n, c, c == k) for k, (n, c) in enumerate(zip(linked.sum(axis=1), names))]
+    assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k, *_ in odd)
