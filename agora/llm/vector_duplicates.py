@@ -4,7 +4,7 @@ Every vector keeps a short list of its nearest neighbours.  The lists start
 from vectors that lie on the same side of some random planes.  In each round
 the neighbours of a vector, and those that count it among theirs, are compared
 with one another, because neighbours of a neighbour tend to be near; the lists
-are refined until few of them change.
+are refined until a round adds hardly any near duplicates to them.
 
 A list that holds nothing but near duplicates is full: there may be more of
 them than it has places.  Such lists are enlarged to the whole group that the
@@ -38,8 +38,8 @@ MEETING = 256
 BLOCK = 8192
 # Rounding to 8 bits moves a cosine by less than this.
 SLACK = 0.02
-# Share of the lists' places that may still change when a descent ends.
-SETTLED = 0.1
+# Share of near duplicates that the last round of a descent may have added.
+SETTLED = 0.01
 AUDITED = 200
 RECALL = 0.995
 
@@ -124,8 +124,11 @@ def descend(nodes: DataFrame, start: DataFrame, k: int, threshold: float, tasks:
             both = both.union(lists.select("a", "b", "score", F.lit(False).alias("fresh")))
         merged = both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
         lists = cut_lineage(merged.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k).drop("place"))
-        places, fresh = lists.agg(F.count("*"), F.count_if("fresh")).first()
-        if fresh <= SETTLED * places:
+        # Full lists are left out: they are enlarged in any case.
+        near = F.col("score") >= threshold - SLACK
+        per_list = lists.where(near).groupBy("a").agg(F.count("*").alias("near"), F.count_if("fresh").alias("fresh")).where(F.col("near") < k)
+        known, fresh = per_list.agg(F.coalesce(F.sum("near"), F.lit(0)), F.coalesce(F.sum("fresh"), F.lit(0))).first()
+        if members is not start and fresh <= SETTLED * known:
             return lists, links
         members = (
             lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).union(lists.select(F.col("b").alias("centre"), F.col("a").alias("id")))

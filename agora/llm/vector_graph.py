@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from agora.sources.work import cut_lineage
 
-SHARD_ROWS = 8192
+# Every query visits every shard, so shards are as large as a task can hold;
+# they are smaller only while there are fewer of them than tasks.
+SHARD_ROWS, LEAST_SHARD_ROWS = 65_536, 8192
 QUERY_ROWS = 1024
 DEGREE = 32
 BEAM = 64
 RELAX = 1.2
 FAR = np.float32(np.inf)
+NO_ID = np.iinfo("int64").min
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +137,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> t
 
 @dataclass
 class Shard:
-    ids: np.ndarray  # for each distinct vector its smallest ids, -1 beyond them
+    ids: np.ndarray  # for each distinct vector its smallest ids, NO_ID beyond them
     vectors: np.ndarray
     points: np.ndarray
     edges: np.ndarray
@@ -149,7 +152,7 @@ class Shard:
         first = np.flatnonzero(np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)])
         group = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(ids)]))
         place = np.arange(len(ids)) - first[group]
-        kept = np.full((len(first), min(k + 1, int(place.max()) + 1)), -1)
+        kept = np.full((len(first), min(k + 1, int(place.max()) + 1)), NO_ID)
         fits = place < kept.shape[1]
         kept[group[fits], place[fits]] = ids[fits]
         vectors = vectors[first]
@@ -164,9 +167,9 @@ class Shard:
         found, _ = beam_search(self.points, self.edges, self.start, np.c_[unit, np.zeros(len(unit))].astype("float32"), max(BEAM, 2 * k))
         scores = np.einsum("qnd,qd->qn", self.vectors[found], queries)
         width = self.ids.shape[1]
-        ids = np.where((found >= 0)[..., None], self.ids[found], -1).reshape(len(queries), -1)
+        ids = np.where((found >= 0)[..., None], self.ids[found], NO_ID).reshape(len(queries), -1)
         scores = np.repeat(scores, width, axis=1)
-        scores[(ids < 0) | (ids == query_ids[:, None])] = -np.inf
+        scores[(ids == NO_ID) | (ids == query_ids[:, None])] = -np.inf
         order = np.lexsort((ids, -scores))[:, :k]
         at = np.arange(len(queries))[:, None]
         out = pd.DataFrame({
@@ -183,8 +186,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     ties to the smaller id; the score is the inner product in double
     precision.  Rows without an id, and vectors that are null, zero or hold a
     null or non-finite component, take no part; rows that repeat an id count
-    once; vectors are compared with those of their own length.  Ids must not be
-    negative.  A table with no more rows than a beam is searched exactly."""
+    once; vectors are compared with those of their own length.  A table with no more rows than a beam is searched exactly."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = (
         vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
@@ -193,7 +195,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         .withColumn("length", F.size("vector"))
     )
     rows, queries = valid.agg(F.count("*"), F.count_if("is_query")).first()
-    shards, blocks = rows // SHARD_ROWS + 1, queries // QUERY_ROWS + 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards, blocks = max(rows // SHARD_ROWS, min(tasks, rows // LEAST_SHARD_ROWS)) + 1, queries // QUERY_ROWS + 1
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         shard = Shard.build(part["id"].to_numpy(), np.stack(part["vector"].to_numpy()), k)

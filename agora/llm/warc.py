@@ -185,7 +185,10 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
             out.write("".join(json.dumps({"offset": o, "length": n}) + "\n" for _, o, n in index).encode())
         return pd.DataFrame(index, columns=["path", "offset", "length"])
 
-    return records.groupBy("path").applyInPandas(rewrite, "path string, offset bigint, length bigint")
+    # A fixed count, because Spark sees few bytes here and would gather all
+    # archives into one task.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(tasks, "path").groupBy("path").applyInPandas(rewrite, "path string, offset bigint, length bigint")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from agora.llm import source_divergence as source_divergence_module
+from agora.llm import vector_graph as vector_graph_module
 from agora.llm.files import vocabulary
 from agora.llm.html_text import extract_text, main_text
 from agora.llm.line_dedup import drop_repeated_lines
@@ -120,6 +121,23 @@ def test_secrets(spark):
     assert clean[1] == "my Api_Key: '[secret]' and [secret]." and clean[4] is None and clean[6] == rows[5][1]
 
 
+def test_nearest_vectors_of_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph_module, "SHARD_ROWS", 300)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 12))
+    rows = [(k - 700, v.tolist(), "x") for k, v in enumerate(vectors)]  # ids below zero too
+    got = defaultdict(dict)
+    for r in nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, shard string"), F.col("vec_id") % 20 == 0).collect():
+        got[r.query_id][r.rank] = r.vec_id
+    assert sorted(got) == list(range(-700, 800, 20)) and all(sorted(ranks) == list(range(1, 21)) for ranks in got.values())
+    found = 0
+    for q, ranks in got.items():
+        scores = vectors @ vectors[q + 700]
+        scores[q + 700] = -np.inf
+        found += len(set(np.argsort(-scores)[:20] - 700) & set(ranks.values()))
+    assert found >= 0.9 * 20 * len(got)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(900, 12)).round(3)
