@@ -4,7 +4,8 @@ Low-quality documents go, lines that many documents repeat are dropped, one
 document of each group of near duplicates stays, secrets are blanked out, and
 the rest is packed into sequences of tokens.  Each stage works on all that the
 one before it kept; its result is written to the shared checkpoint folder and
-read again by the next.
+read again by the next.  Null texts count as empty; every row with a text that
+passes the first stage reaches the last, but for near duplicates.
 """
 
 from __future__ import annotations
@@ -43,9 +44,17 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Texts without words are near duplicates only of their exact copies; null
+    and empty texts are such copies.  Of rows that repeat an id, or that have
+    none and the same text, one stays."""
     others = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    wordless = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(~F.col("text").rlike(r"(?U)\w"))
+    copies = wordless.select("doc_id").join(wordless.groupBy("text").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_anti")
+    kept = docs.join(others.union(copies), "doc_id", "left_anti")
+    without_id = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return kept.withColumn("_text", without_id).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
