@@ -24,7 +24,7 @@ GROUPS = 4
 # of five words), 278 lie within 15 bits, and no pair below 0.5 does.
 RADIUS = 15
 # Fingerprints of one table entry that are compared at once.
-CHUNK = 256
+CHUNK = 1024
 # Two counters of 32 bits share a number.
 LANES = 0x0000000100000001
 

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from agora.llm import simhash as simhash_module
 from agora.llm import source_divergence as source_divergence_module
 from agora.llm import vector_graph as vector_graph_module
 from agora.llm.files import vocabulary
@@ -231,7 +232,8 @@ def test_fingerprints(docs, texts):
 
 
 @pytest.mark.parametrize("radius", [3, 8, 15])
-def test_fingerprints_within_a_radius(spark, radius):
+def test_fingerprints_within_a_radius(spark, radius, monkeypatch):
+    monkeypatch.setattr(simhash_module, "CHUNK", 100)
     rng = random.Random(radius)
     prints = [rng.getrandbits(128) for _ in range(40)]
     for _ in range(500):  # chains of neighbours, and a few that are just too far
