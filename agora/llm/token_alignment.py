@@ -8,8 +8,7 @@ corpus tells which ids stand for each other.
 Copies of a text align in the same way, so texts are shuffled first and each
 distinct one is tokenised and aligned once; its links count as often as it
 occurs.  The measures of each text are then joined to the documents that hold
-it.  Neither tokenizer joins anything across a single space, so the alignment
-of each stretch between spaces is remembered.
+it.
 
 Of two linked tokens one ends with the other, so there are at most as many
 kinds of links as the tokens of both vocabularies have endings, whatever the
@@ -19,30 +18,26 @@ size of the corpus.  The table of their counts can therefore be broadcast.
 from __future__ import annotations
 
 import hashlib
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from agora.llm.files import read_local
-from agora.llm.piece_bpe import SPACE, PieceEncoder
 from agora.sources.work import cut_lineage
 
-REMEMBERED = 150_000
+# Links that a task holds before it counts them.
+HELD_LINKS = 2_000_000
 # Ids of the second tokenizer stay below this; a pair of ids is one number.
 IDS = 1 << 20
 # How byte-level BPE cuts text before it merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space with other characters on both sides.
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_values() -> dict[str, int]:
@@ -53,11 +48,7 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class Aligner(dict):
-    """For each stretch of text: the numbers of its tokens of either kind, its
-    groups as text, and its links as numbers; None where the bytes of the
-    tokens are not those of the text."""
-
+class Aligner:
     def __init__(self, byte_bpe: bytes, piece_bpe: bytes):
         vocabulary = Tokenizer.from_str(byte_bpe.decode("utf-8"))
         special = {t.content for t in vocabulary.get_added_tokens_decoder().values()}
@@ -65,40 +56,41 @@ class Aligner(dict):
         ranks = {bytes(values[c] for c in token): i for token, i in vocabulary.get_vocab().items() if token not in special}
         self.first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.first_bytes = {i: token for token, i in ranks.items()}
-        self.second = PieceEncoder(piece_bpe)
-        if not (self.second.stretches and self.second.prefix):
-            raise ValueError("the pieces must start with a space and not reach over one")
-        self.second_bytes = {i: piece.replace(SPACE, " ").encode("utf-8") for piece, i in self.second.ids.items()}
-        self.second_bytes |= {i: bytes([b]) for b, i in enumerate(self.second.bytes)}
-
-    def __missing__(self, stretch: str) -> tuple[int, int, str, bytes] | None:
-        got = self.align(stretch)
-        if len(stretch) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[stretch] = got
-        return got
-
-    def align(self, stretch: str) -> tuple[int, int, str, bytes] | None:
-        """``stretch`` begins with a space."""
-        one = self.first.encode_ordinary(stretch)
-        two = [i for part in self.second.stretches(stretch.replace(" ", SPACE)) for i in self.second.stretch_ids(part)]
-        parts_one, parts_two = [self.first_bytes[i] for i in one], [self.second_bytes[i] for i in two]
-        data = stretch.encode("utf-8")
-        if b"".join(parts_one) != data or b"".join(parts_two) != data:
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_bpe)
+        pieces = {i: self.second.id_to_piece(i) for i in range(self.second.get_piece_size())}
+        self.second_bytes = {i: bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode("utf-8") for i, p in pieces.items()}
+        self.first_lengths, self.second_lengths = (
+            np.array([len(found.get(i, b"")) for i in range(1 + max(found))]) for found in (self.first_bytes, self.second_bytes)
+        )
+        self.size = 1 + max(*self.first_bytes, *self.second_bytes)
+        # Each id with what may follow it: "," inside a side, "|" and ";" at its end.
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
+
+    def align(self, text: str) -> tuple[int, int, str, np.ndarray] | None:
+        """The numbers of tokens of either kind, the groups as text, and the
+        links as numbers; None where the bytes of the tokens are not a space
+        and the text."""
+        one = self.first.encode_ordinary(f" {text}")
+        two = self.second.encode(text)
+        data = f" {text}".encode("utf-8")
+        # Byte-level tokens always give the text back; pieces may not.
+        if b"".join(map(self.second_bytes.__getitem__, two)) != data:
             return None
-        groups, links, i, j, from_i, from_j, end_i, end_j = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(one):
-            end_i += len(parts_one[i])
-            i += 1
-            while end_j < end_i:
-                end_j += len(parts_two[j])
-                j += 1
-            if end_i == end_j:
-                groups.append(",".join(map(str, one[from_i:i])) + "|" + ",".join(map(str, two[from_j:j])))
-                links.append(one[i - 1] * IDS + two[j - 1])
-                from_i, from_j = i, j
-        return len(one), len(two), ";".join(groups), np.array(links, "<i8").tobytes()
+        ids_one, ids_two = np.array(one), np.array(two)
+        ends_one, ends_two = np.cumsum(self.first_lengths[ids_one]), np.cumsum(self.second_lengths[ids_two])
+        at = np.searchsorted(ends_two, ends_one)
+        together = ends_two[at] == ends_one
+        last_one, last_two = np.flatnonzero(together), at[together]
+        # Each group is written with its tokens of the first kind, then those of
+        # the second, so a token moves by the tokens of the other kind before it.
+        ends = np.zeros(len(two), dtype=bool)
+        ends[last_two] = True
+        group_one, group_two = np.cumsum(together) - together, np.cumsum(ends) - ends
+        written = np.empty(len(one) + len(two), dtype="int64")
+        written[np.arange(len(one)) + np.r_[0, last_two + 1][group_one]] = ids_one + self.size * together
+        written[np.arange(len(two)) + (last_one + 1)[group_two]] = ids_two + 2 * self.size * ends
+        groups = "".join(map(self.names.__getitem__, written.tolist()))[:-1]
+        return len(one), len(two), groups, ids_one[last_one] * IDS + ids_two[last_two]
 
 
 @lru_cache(maxsize=1)
@@ -113,43 +105,39 @@ def align_texts(texts: DataFrame, byte_bpe_path: str, piece_bpe_path: str) -> Da
     text, and ``pair, n`` for the links that a task has counted."""
     models = texts.sparkSession.sparkContext.broadcast((read_local(byte_bpe_path), read_local(piece_bpe_path)))
 
-    def counted(stretches: Counter, align: Aligner) -> pd.DataFrame:
-        parts = [(np.frombuffer(align[s][3], "<i8"), n) for s, n in stretches.items()]
-        pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-        # Whole numbers below 2**53 add up exactly as doubles.
-        n = np.bincount(at, np.repeat([float(n) for _, n in parts], [len(p) for p, _ in parts]))
-        return pd.DataFrame({"pair": pairs, "n": n.astype("int64")})
-
     names = {"key": pa.binary(), "n_a": pa.int64(), "n_b": pa.int64(), "groups_sha256": pa.string(), "links": pa.binary(), "pair": pa.int64(), "n": pa.int64()}
     schema = pa.schema(list(names.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(*models.value)
-        stretches: Counter = Counter()
+        held: list[tuple[np.ndarray, int]] = []
 
         def count() -> pa.RecordBatch:
-            found = counted(stretches, align)
-            stretches.clear()
-            empty = [pa.nulls(len(found), kind) for kind in list(names.values())[:5]]
-            return pa.RecordBatch.from_arrays([*empty, pa.array(found["pair"]), pa.array(found["n"])], schema=schema)
-
+            pairs, at = np.unique(np.concatenate([links for links, _ in held]), return_inverse=True)
+            # Whole numbers below 2**53 add up exactly as doubles.
+            n = np.bincount(at, np.repeat([float(copies) for _, copies in held], [len(links) for links, _ in held])).astype("int64")
+            held.clear()
+            empty = [pa.nulls(len(pairs), kind) for kind in list(names.values())[:5]]
+            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs), pa.array(n)], schema=schema)
+
+        waiting = 0
         for batch in batches:
             rows = []
             for text, copies in zip(batch.column(1), batch.column(2).to_pylist()):
-                parts = [" " + part for part in SINGLE_SPACE.split(text.as_py())]
-                found = [align[part] for part in parts]
-                if None in found:
+                found = align.align(text.as_py())
+                if found is None:
                     rows.append((0, 0, "", b""))
                     continue
-                for part in parts:
-                    stretches[part] += copies
-                groups = ";".join(f[2] for f in found)
-                rows.append((sum(f[0] for f in found), sum(f[1] for f in found), hashlib.sha256(groups.encode()).hexdigest(), b"".join(f[3] for f in found)))
-                if len(stretches) >= REMEMBERED:
+                n_a, n_b, groups, links = found
+                rows.append((n_a, n_b, hashlib.sha256(groups.encode()).hexdigest(), links.astype("<i8").tobytes()))
+                held.append((links, copies))
+                waiting += len(links)
+                if waiting >= HELD_LINKS:
                     yield count()
+                    waiting = 0
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), list(names.values())[1:5])] if rows else [pa.nulls(0, kind) for kind in list(names.values())[1:5]]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *(pa.nulls(len(rows), pa.int64()) for _ in range(2))], schema=schema)
-        if stretches:
+        if held:
             yield count()
 
     return texts.select("key", "text", "copies").mapInArrow(run, "key binary, n_a bigint, n_b bigint, groups_sha256 string, links binary, pair bigint, n bigint")
