@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.sources.work import cut_lineage
+from agora.sources.work import write_round
 
 DAMPING = 0.85
 
@@ -42,16 +42,16 @@ def user_influence(users: DataFrame, questions: DataFrame, likes: DataFrame, tol
     after j rounds no more than 0.85**j e / 0.15 is left to move at all, which
     soon is less than e of the smallest possible score.  So the error is at
     most e times that number of rounds."""
-    ids = cut_lineage(users.select(F.col("id").alias("user_id")).where("user_id is not null").distinct())
+    ids = write_round(users.select(F.col("id").alias("user_id")).where("user_id is not null").distinct(), "user_influence")
     n = ids.count()
     if not n:
         return ids.withColumn("score", F.lit(0.0))
-    shares = cut_lineage(votes(users, questions, likes))
+    shares = write_round(votes(users, questions, likes), "user_influence")
     rounds = math.log(n / (1 - DAMPING) ** 2) / -math.log(DAMPING)
     # Votes stay where their voters are; only scores move between rounds.
     placed = shares.repartition("voter").persist()
     voters = shares.select(F.col("voter").alias("user_id"), F.lit(True).alias("votes")).distinct()
-    scores = cut_lineage(ids.join(voters, "user_id", "left").select("user_id", F.col("votes").isNotNull().alias("votes"), F.lit(1.0 / n).alias("score"), F.lit(1.0).alias("change")))
+    scores = write_round(ids.join(voters, "user_id", "left").select("user_id", F.col("votes").isNotNull().alias("votes"), F.lit(1.0 / n).alias("score"), F.lit(1.0).alias("change")), "user_influence")
     change = 1.0
     while change > tolerance / (rounds + 2):
         idle = scores.where("not votes").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
@@ -61,7 +61,7 @@ def user_influence(users: DataFrame, questions: DataFrame, likes: DataFrame, tol
         )
         score = (1 - DAMPING + DAMPING * idle) / n + DAMPING * F.coalesce("received", F.lit(0.0))
         after = scores.join(received, "user_id", "left").select("user_id", "votes", score.alias("score"), (F.abs(score - F.col("score")) / score).alias("change"))
-        scores = cut_lineage(after)
+        scores = write_round(after, "user_influence")
         change = scores.agg(F.max("change")).first()[0]
     placed.unpersist()
     return scores.select("user_id", "score")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import engagement, influence, lookups, metrics, profiles, relations, search, similarity, sketches, threads, timelines, validation
+from agora.operators import engagement, influence, lookups, metrics, profiles, relations, search, similarity, sketches, threads, ties, timelines, validation
 from agora.schema import TABLES, times_of
 from agora.sources.snapshots import commit_table, snapshot_dir
 from agora.sources.tables import open_forum, read_table, table_path
@@ -361,6 +361,18 @@ def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence.user_influence(f.raw("users"), f.questions, f.likes)
 
 
+def user_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly every user is tied into the group of users who answer each other."""
+    f = open_forum(spark, tables_dir)
+    return ties.user_core_numbers(f.raw("users"), ties.user_ties(f.raw("users"), f.questions, f.replies))
+
+
+def user_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All users divided into communities that mostly answer each other."""
+    f = open_forum(spark, tables_dir)
+    return ties.user_communities(f.raw("users"), ties.user_ties(f.raw("users"), f.questions, f.replies))
+
+
 def _times(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """When the rows of ``table`` were created, once for each id."""
     spec = times_of(table)

@@ -51,3 +51,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     where two later steps must see exactly the same rows."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_round(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and return that table.
+
+    For loops with many rounds: a checkpoint keeps the planner's estimate of
+    its size, which joins multiply from round to round until planning stalls;
+    a table is as large as its files."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
