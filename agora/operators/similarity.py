@@ -5,26 +5,22 @@ matrix ``C = A^T A``, where ``A`` is the 0/1 user-by-question like matrix
 (likes de-duplicated).  Only the top ``n`` entries of every row are wanted,
 so the job never turns ``C`` into rows:
 
-* Users are split by how many distinct questions they like.  A *light* user
-  (at most ``pair_degree`` likes) adds at most ``pair_degree**2`` question
-  pairs; those come from a self-join on the user and are summed with
-  map-side partial aggregation, like any count.
-* A *heavy* user could like a large share of all questions, and the square
-  of that list must never be emitted.  Their likes are cut into question
-  blocks instead, as in a distributed block matrix product: one row per
-  bucket of heavy users and question block, sent to every pair of blocks
-  it belongs to, and per block pair one product ``X1^T @ X2`` computed with
-  numpy inside the task (a BLAS product when the sides are dense, counted
-  cells when they are sparse).  Each block row travels to ``blocks`` pairs,
-  whatever the degree of the users in it.
-* Per pair of blocks, the light counts and the heavy products are added
-  cell by cell and every row keeps its top ``n`` right there, so at
-  most ``n`` rows per question and block leave the task.  A final window
-  (planned as a group limit before its shuffle) keeps the overall top ``n``.
+* The few users who like the most questions would add the square of a very
+  long list.  Each question has a mask instead, with one bit for each of
+  them, and two questions share as many of these users as their masks share
+  bits.  There are few different masks, so the best partners by mask alone
+  are found once for each mask.
+* The likes of all others are cut into blocks of questions.  Every pair of
+  blocks gets, for each user with likes in both, the two lists of questions,
+  and counts the pairs they form with numpy, a bounded number at a time.
+  The number of blocks follows the number of questions, in large steps: a
+  like travels to no more places than there are blocks or likes of its user.
+* Every question keeps its top ``n`` in each pair of blocks, so at most ``n``
+  rows per question and block leave the task, and a final window keeps the
+  overall top ``n``.
 
 Questions go to blocks by a hash of their id, so id gaps or ranges do not
-matter.  Block size bounds every task's memory: a block pair holds at most
-``(heavy buckets + 1) * block_size**2`` counts.
+matter.
 """
 
 from __future__ import annotations
@@ -32,21 +28,22 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.sources.work import cut_lineage
 
+# Users with more likes than this may be counted by mask.
 PAIR_DEGREE = 128
-BLOCK_SIZE = 1024
-HEAVY_USERS_PER_BUCKET = 4096
-# How much cheaper one cell of a BLAS product is than one counted cell.
-DENSE_SPEEDUP = 32
-# Cells counted per pass when summing sparse rows.
-COUNT_CHUNK = 1 << 22
+# How many of them are, at most 31: those with the most likes.
+HEAVY_USERS_PER_BUCKET = 8
+BLOCK_SIZE = 1 << 20
+# Enough pairs of blocks to keep a cluster busy.
+LEAST_BLOCKS = 10
+# Pairs counted at once.
+COUNT_CHUNK = 1 << 21
 
-_HEAVY_SCHEMA = "b1 long, b2 long, ids1 array<long>, ids2 array<long>, cells array<long>, counts array<long>"
 _CANDIDATE_SCHEMA = "question_id long, related_id long, common_likers long"
 
 
@@ -61,136 +58,81 @@ def _liker_edges(questions: DataFrame, likes: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_product(u1, i1, u2, i2, users, n1, n2) -> np.ndarray:
-    """Flat ``n1 * n2`` counts of ``X1^T @ X2`` from the non-zero entries
-    ``(u1, i1)`` and ``(u2, i2)`` of two 0/1 matrices sharing ``users`` rows:
-    every entry of the first side meets the entries of its user on the
-    second, a bounded number of cells at a time."""
-    m = np.zeros(n1 * n2, dtype=np.int64)
-    order = np.argsort(u2, kind="stable")
-    u2s, i2s = u2[order], i2[order]
-    start2 = np.searchsorted(u2s, np.arange(users))
-    partners = np.bincount(u2s, minlength=users)[u1]
-    ends = np.cumsum(partners)
-    lo = 0
-    while lo < len(u1):
-        # Take first-side entries until about COUNT_CHUNK cells are due.
-        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + COUNT_CHUNK, side="right")))
-        rep = partners[lo:hi]
-        total = int(rep.sum())
-        if total:
-            left = np.repeat(i1[lo:hi], rep)
-            first = np.cumsum(rep) - rep
-            within = np.arange(total) - np.repeat(first, rep)
-            right = i2s[np.repeat(start2[u1[lo:hi]], rep) + within]
-            m += np.bincount(left * n2 + right, minlength=n1 * n2)
+def block_count(n_questions: int, block_size: int = BLOCK_SIZE) -> int:
+    return max(LEAST_BLOCKS, math.ceil(n_questions / block_size))
+
+
+def _side(lists: pa.Table, ids: str, masks: str) -> tuple[np.ndarray, ...]:
+    """One side of a pair of blocks: its question ids and their masks, then for
+    every like the position of its question, and the length of each list."""
+    questions = lists[ids].combine_chunks()
+    known, first, at = np.unique(questions.flatten().to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
+    mask = lists[masks].combine_chunks().flatten().to_numpy(zero_copy_only=False)[first]
+    return known, mask, at, np.diff(questions.offsets.to_numpy())
+
+
+def _row_tops(one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...], same: bool, n: int) -> list[tuple[np.ndarray, ...]]:
+    """The ``n`` best partners on side ``two`` of every question of side
+    ``one``: by shared likers, then by id (positions follow the ids)."""
+    (ids1, mask1, at1, sizes1), (ids2, mask2, at2, sizes2) = one, two
+    order = np.argsort(at1, kind="stable")
+    user = np.repeat(np.arange(len(sizes1)), sizes1)[order]
+    starts, partners = (np.cumsum(sizes2) - sizes2)[user], sizes2[user].astype(np.int64)
+    row = at1[order]
+    # Likes and pairs before each question.
+    likes = np.searchsorted(row, np.arange(len(ids1) + 1))
+    pairs = np.concatenate([[0], np.cumsum(partners)])[likes]
+    bits = np.int64(max(1, len(ids2) - 1).bit_length())
+    most = len(sizes1) + 64
+    rows_at_once = max(1, (1 << int(62 - bits)) // most)
+    tops, lo = [], 0
+    while lo < len(ids1):
+        hi = max(lo + 1, min(lo + rows_at_once, int(np.searchsorted(pairs, pairs[lo] + COUNT_CHUNK, side="right")) - 1))
+        part = slice(likes[lo], likes[hi])
+        times = partners[part]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        cells = np.repeat(row[part] - lo, times) << bits | at2[np.repeat(starts[part], times) + within]
+        cells.sort()
+        new = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else np.zeros(0, np.int64)
+        counts, cells = np.diff(np.append(new, len(cells))), cells[new]
+        r, c = cells >> bits, cells & ((1 << bits) - 1)
+        counts = counts + np.bitwise_count(mask1[lo + r] & mask2[c])
+        ranked = (r * most + (most - 1 - counts)) << bits | c
+        if same:
+            ranked = ranked[lo + r != c]
+        ranked.sort()
+        c, key = ranked & ((1 << bits) - 1), ranked >> bits
+        r = key // most
+        kept = np.arange(len(r)) - np.searchsorted(r, r) < n
+        r, c, key = r[kept], c[kept], key[kept]
+        tops.append((ids1[lo + r], ids2[c], most - 1 - key % most))
         lo = hi
-    return m
+    return tops
 
 
-def _heavy_product(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Shared heavy likers of every question pair of one block pair, summed
-    over the heavy users of one bucket: ``X1^T @ X2`` with one 0/1 row per
-    user.  The group holds the bucket's like lists of both blocks (one row
-    when the pair is a block with itself).  Only the non-zero cells are
-    returned, as flat indices into the ``len(ids1) x len(ids2)`` matrix.
+def _block_top(n: int):
+    def top_in_block(lists: pa.Table) -> pa.Table:
+        same = lists["b1"][0] == lists["b2"][0]
+        one = _side(lists, "q1", "m1")
+        two = one if same else _side(lists, "q2", "m2")
+        tops = _row_tops(one, two, same, n) + ([] if same else _row_tops(two, one, same, n))
+        return pa.table({name: np.concatenate(x).astype(np.int64) for name, x in zip(("question_id", "related_id", "common_likers"), zip(*tops))})
 
-    Sparse sides are multiplied by counting the cells each user's entries
-    meet (cost: the sum over users of the product of their two list
-    lengths); dense sides go through one BLAS product (cost: users times the
-    block area, at a far lower price per cell).  Both are exact."""
-    b1, b2 = int(pdf["b1"].iloc[0]), int(pdf["b2"].iloc[0])
-    one = pdf[pdf["b"] == b1]
-    two = pdf[pdf["b"] == b2]
-    if one.empty or two.empty:
-        empty = {c: pd.Series([], dtype="int64") for c in ("b1", "b2")}
-        empty.update({c: pd.Series([], dtype=object) for c in ("ids1", "ids2", "cells", "counts")})
-        return pd.DataFrame(empty)
-    us1 = np.asarray(one["us"].iloc[0], dtype=np.int64)
-    qs1 = np.asarray(one["qs"].iloc[0], dtype=np.int64)
-    us2 = np.asarray(two["us"].iloc[0], dtype=np.int64)
-    qs2 = np.asarray(two["qs"].iloc[0], dtype=np.int64)
-    users = np.unique(np.concatenate([us1, us2]))
-    ids1, i1 = np.unique(qs1, return_inverse=True)
-    ids2, i2 = np.unique(qs2, return_inverse=True)
-    u1 = np.searchsorted(users, us1)
-    u2 = np.searchsorted(users, us2)
-    nu, n1, n2 = len(users), len(ids1), len(ids2)
-    per_user2 = np.bincount(u2, minlength=nu)
-    if int(per_user2[u1].sum()) <= nu * n1 * n2 // DENSE_SPEEDUP:
-        m = _sparse_product(u1, i1, u2, i2, nu, n1, n2)
-    else:
-        x1 = np.zeros((nu, n1), dtype=np.float64)
-        x2 = np.zeros((nu, n2), dtype=np.float64)
-        x1[u1, i1] = 1.0
-        x2[u2, i2] = 1.0
-        # float64 sums of 0/1 products are exact far beyond any bucket size.
-        m = (x1.T @ x2).astype(np.int64).ravel()
-    cells = np.flatnonzero(m)
-    return pd.DataFrame(
-        {"b1": [b1], "b2": [b2], "ids1": [ids1], "ids2": [ids2], "cells": [cells.astype(np.int64)], "counts": [m[cells]]}
-    )
+    return top_in_block
 
 
-def _row_top(rows: np.ndarray, cols: np.ndarray, counts: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, n: int) -> pd.DataFrame:
-    """Top ``n`` of the non-zero cells ``(rows, cols, counts)`` in every row,
-    by count descending then column id ascending (``col_ids`` is sorted)."""
-    order = np.lexsort((cols, -counts, rows))
-    r, c, v = rows[order], cols[order], counts[order]
-    # Position of each cell inside its row's run.
-    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]]) if len(r) else np.zeros(0, dtype=np.int64)
-    run_start = np.repeat(starts, np.diff(np.r_[starts, len(r)]))
-    keep = (np.arange(len(r)) - run_start) < n
-    return pd.DataFrame(
-        {"question_id": row_ids[r[keep]], "related_id": col_ids[c[keep]], "common_likers": v[keep].astype(np.int64)}
+def _by_mask(masks: DataFrame, n: int) -> DataFrame:
+    """For every question of ``masks`` (``question_id, mask``) the ``n`` best
+    partners, or one more, by the users in the masks alone."""
+    first = Window.partitionBy("mask").orderBy("question_id")
+    lowest = masks.withColumn("k", F.row_number().over(first)).where(F.col("k") <= n + 1).select(F.col("mask").alias("other"), F.col("question_id").alias("related_id"))
+    best = Window.partitionBy("mask").orderBy(F.desc("common_likers"), "related_id")
+    near = (
+        masks.select("mask").distinct().join(F.broadcast(lowest), F.col("mask").bitwiseAND(F.col("other")) != 0)
+        .withColumn("common_likers", F.bit_count(F.col("mask").bitwiseAND(F.col("other"))).cast("bigint"))
+        .withColumn("k", F.row_number().over(best)).where(F.col("k") <= n + 1)
     )
-
-
-def _block_top(n: int):
-    def top_in_block(light: pd.DataFrame, heavy: pd.DataFrame) -> pd.DataFrame:
-        same = False
-        if len(light):
-            same = int(light["b1"].iloc[0]) == int(light["b2"].iloc[0])
-        elif len(heavy):
-            same = int(heavy["b1"].iloc[0]) == int(heavy["b2"].iloc[0])
-        parts1 = [light["q"].to_numpy(np.int64)] + [np.asarray(v, dtype=np.int64) for v in heavy["ids1"]]
-        parts2 = [light["r"].to_numpy(np.int64)] + [np.asarray(v, dtype=np.int64) for v in heavy["ids2"]]
-        if same:
-            ids1 = ids2 = np.unique(np.concatenate(parts1 + parts2))
-        else:
-            ids1 = np.unique(np.concatenate(parts1))
-            ids2 = np.unique(np.concatenate(parts2))
-        n2 = len(ids2)
-        keys, vals = [], []
-        if len(light):
-            qi = np.searchsorted(ids1, light["q"].to_numpy(np.int64))
-            ri = np.searchsorted(ids2, light["r"].to_numpy(np.int64))
-            c = light["c"].to_numpy(np.int64)
-            keys.append(qi * n2 + ri)
-            vals.append(c)
-            if same:
-                keys.append(ri * n2 + qi)
-                vals.append(c)
-        for h1, h2, cells, counts in zip(heavy["ids1"], heavy["ids2"], heavy["cells"], heavy["counts"]):
-            h1 = np.asarray(h1, dtype=np.int64)
-            h2 = np.asarray(h2, dtype=np.int64)
-            cells = np.asarray(cells, dtype=np.int64)
-            rows = np.searchsorted(ids1, h1[cells // len(h2)])
-            cols = np.searchsorted(ids2, h2[cells % len(h2)])
-            keys.append(rows * n2 + cols)
-            vals.append(np.asarray(counts, dtype=np.int64))
-        # Sum the light and heavy counts of each cell, touching non-zero cells only.
-        cells, where = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(where, weights=np.concatenate(vals).astype(np.float64)).astype(np.int64)
-        rows, cols = cells // n2, cells % n2
-        if same:
-            off = rows != cols
-            return _row_top(rows[off], cols[off], counts[off], ids1, ids1, n)
-        return pd.concat(
-            [_row_top(rows, cols, counts, ids1, ids2, n), _row_top(cols, rows, counts, ids2, ids1, n)], ignore_index=True
-        )
-
-    return top_in_block
+    return masks.join(F.broadcast(near.select("mask", "related_id", "common_likers")), "mask").where("question_id <> related_id").select("question_id", "related_id", "common_likers")
 
 
 def related_by_likers(
@@ -206,66 +148,33 @@ def related_by_likers(
     rank)``, ranked by shared likers descending then related id ascending,
     pairs sharing no liker left out.  Both questions of a pair must exist in
     ``questions``; likers need not exist in users."""
-    edges = _liker_edges(questions, likes)
-    n_questions = questions.select("id").where(F.col("id").isNotNull()).distinct().count()
-    n_blocks = max(1, math.ceil(n_questions / block_size))
-    block = F.pmod(F.xxhash64("question_id"), F.lit(n_blocks))
-
-    degree = edges.groupBy("user_id").agg(F.count("*").alias("degree"))
-    # De-duplicating the likes is the widest shuffle of the job and four
-    # steps read its result, so it is computed once and kept in the shared
-    # checkpoint folder.
-    tagged = cut_lineage(edges.join(degree, "user_id").withColumn("b", block))
-
-    # The pair and block-pair stages turn little shuffle data into much work
-    # (pairs, numpy products); an explicit partition count keeps adaptive
-    # execution from packing them into a few tasks.  Both sides of the
-    # self-join come from one partitioning by user, and both sides of the
-    # cogroup share one by block pair, so neither is shuffled again.
-    parts = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    light = tagged.where(F.col("degree") <= pair_degree).repartition(parts, "user_id")
-    left = light.select("user_id", F.col("b").alias("b1"), F.col("question_id").alias("q"))
-    right = light.select("user_id", F.col("b").alias("b2"), F.col("question_id").alias("r"))
-    light_counts = (
-        left.join(right, "user_id")
-        .where((F.col("b1") < F.col("b2")) | ((F.col("b1") == F.col("b2")) & (F.col("q") < F.col("r"))))
-        .groupBy("b1", "b2", "q", "r")
-        .agg(F.count("*").alias("c"))
+    # De-duplicating the likes is the widest shuffle of the job and several
+    # steps read its result, so it is kept in the shared checkpoint folder.
+    edges = cut_lineage(_liker_edges(questions, likes))
+    blocks = block_count(edges.select("question_id").distinct().count(), block_size)
+    degree = edges.groupBy("user_id").agg(F.count("*").alias("degree")).where(F.col("degree") > pair_degree)
+    heavy = [r["user_id"] for r in degree.orderBy(F.desc("degree"), "user_id").limit(heavy_users_per_bucket).collect()]
+    bit = F.lit(0)
+    for k, user in enumerate(heavy):
+        bit = F.when(F.col("user_id") == user, F.lit(1 << k)).otherwise(bit)
+    masks = cut_lineage(edges.where(F.col("user_id").isin(heavy)).groupBy("question_id").agg(F.bit_or(bit).alias("mask")))
+
+    lists = (
+        edges.where(~F.col("user_id").isin(heavy)).join(masks, "question_id", "left")
+        .groupBy("user_id", F.pmod(F.xxhash64("question_id"), F.lit(blocks)).alias("b"))
+        # Both lists are filled from the same rows in the same order.
+        .agg(F.collect_list("question_id").alias("q"), F.collect_list(F.coalesce("mask", F.lit(0))).alias("m"))
     )
-
-    heavy = tagged.where(F.col("degree") > pair_degree)
-    n_heavy = heavy.select("user_id").distinct().count()
-    buckets = max(1, math.ceil(n_heavy / heavy_users_per_bucket))
-    # One row per bucket of heavy users and question block, with the bucket's
-    # likes in that block as two aligned lists (both lists are filled from
-    # the same rows in the same order).  Each row is then sent to the blocks
-    # that its bucket has likes in, and to no other: blocks without a common
-    # heavy user never meet.
-    heavy = heavy.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-    shared = heavy.select("bucket", F.col("b").alias("o")).distinct()
-    per_block = (
-        heavy.groupBy("bucket", "b")
-        .agg(F.collect_list("user_id").alias("us"), F.collect_list("question_id").alias("qs"))
-    )
-    heavy_blocks = (
-        per_block.join(shared, "bucket")
-        .select(
-            "bucket", "b", "us", "qs",
-            F.least("b", "o").alias("b1"),
-            F.greatest("b", "o").alias("b2"),
-        )
-        .repartition(parts, "b1", "b2")
-        .groupBy("b1", "b2", "bucket")
-        .applyInPandas(_heavy_product, _HEAVY_SCHEMA)
-    )
-
-    candidates = (
-        light_counts.repartition(parts, "b1", "b2")
-        .groupBy("b1", "b2")
-        .cogroup(heavy_blocks.groupBy("b1", "b2"))
-        .applyInPandas(_block_top(n), _CANDIDATE_SCHEMA)
+    one, two = (lists.select("user_id", *(F.col(c).alias(f"{c}{side}") for c in "bqm")) for side in (1, 2))
+    # An explicit partition count keeps adaptive execution from packing the
+    # pairs of blocks, little data but much work, into a few tasks.
+    parts = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (
+        one.join(two, "user_id").where("b1 < b2 or b1 = b2 and size(q1) > 1").drop("user_id")
+        .repartition(parts, "b1", "b2").groupBy("b1", "b2").applyInArrow(_block_top(n), _CANDIDATE_SCHEMA)
     )
+    # A pair found by mask alone may also have been counted in full.
+    candidates = counted.union(_by_mask(masks, n)).repartition("question_id").groupBy("question_id", "related_id").agg(F.max("common_likers").alias("common_likers"))
     w = Window.partitionBy("question_id").orderBy(F.col("common_likers").desc(), F.col("related_id").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql.types import LongType, StructField, StructType
 
-from agora.operators.similarity import related_by_likers
+from agora.operators.similarity import block_count, related_by_likers
 from agora.plans import forum_jobs as J
 
 QUESTIONS = StructType([StructField("id", LongType())])
@@ -90,3 +90,9 @@ def test_job_on_seed_and_edge_tables(spark, seed, edge):
     assert rows == [(21, 25, 1, 1), (25, 21, 1, 1)]
     # Every liker of the edge tables likes a single question, one of them twice.
     assert J.related_questions_by_likers(spark, edge).collect() == []
+
+
+def test_blocks_stay_few_with_millions_of_questions():
+    # A like travels to as many pairs of blocks as there are blocks.
+    assert block_count(3_000_000) <= 10
+    assert block_count(18_000_000) <= 18
