@@ -96,3 +96,10 @@ def test_blocks_stay_few_with_millions_of_questions():
     # A like travels to as many pairs of blocks as there are blocks.
     assert block_count(3_000_000) <= 10
     assert block_count(18_000_000) <= 18
+
+
+def test_many_busy_users_are_counted_by_mask_and_by_pairs(spark):
+    # Made-up likes: twelve users like most of 40 questions, more than masks hold.
+    rng = random.Random(3)
+    rows = [(u * 100 + q, u, q) for u in range(1, 13) for q in rng.sample(range(1, 41), 20 + u)]
+    assert run(spark, list(range(1, 41)), rows, pair_degree=10) == brute_force(list(range(1, 41)), rows)
