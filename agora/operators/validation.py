@@ -68,10 +68,12 @@ def check_not_null(raw: dict[str, DataFrame]) -> DataFrame:
 def dangling_references(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent id.
 
-    ``parent_ids`` is a one-column frame ``id``."""
+    ``parent_ids`` is a one-column frame ``id``.  Both joins look values up in
+    a hash table of their smaller side, so no task sorts its share of a large
+    table."""
     values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    bad = values.join(parent_ids.select(F.col("id").alias("_v")), "_v", "left_anti")
-    return child.join(bad, child[column] == bad["_v"], "left_semi")
+    bad = values.join(parent_ids.select(F.col("id").alias("_v")).hint("shuffle_hash"), "_v", "left_anti")
+    return child.join(bad.hint("shuffle_hash"), child[column] == bad["_v"], "left_semi")
 
 
 def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:

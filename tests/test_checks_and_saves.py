@@ -113,3 +113,14 @@ def test_save_replies_checks_references(spark):
     assert got[7] == (1, 1, 2, "ok")
     assert got[6] == (4, 5, 4, "moved")
     assert len(got) == 7
+
+
+def test_reference_checks_do_not_sort_the_tables(spark):
+    from agora.operators.validation import dangling_references
+
+    # Made-up likes; the second names a question that does not exist.
+    likes = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "id long, question_id long")
+    found = dangling_references(likes, "question_id", spark.createDataFrame([(7,)], "id long"))
+    assert [r["id"] for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
