@@ -45,19 +45,20 @@ def user_core_numbers(users: DataFrame, ties: DataFrame) -> DataFrame:
     round a bound falls to the largest k such that k of the user's neighbours
     have bounds of k or more; where no bound falls any more, they are the core
     numbers.  Neighbours are counted by their bound first, so a user with very
-    many ties is one row for each different bound."""
+    many ties is one row for each different bound.  The bounds are joined where
+    they lie: broadcast, they would pass through the driver in every round."""
     links = _both_ways(write_round(ties, "user_core_numbers")).select("a", "b").repartition("b").persist()
     bounds = write_round(links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("num_ties")).withColumn("bound", F.col("num_ties")), "user_core_numbers")
     left, before = bounds.agg(F.sum("bound")).first()[0], None
     highest_first = Window.partitionBy("a").orderBy(F.desc("bound"))
     while left != before:
-        heard = links.join(bounds.select(F.col("id").alias("b"), "bound"), "b").groupBy("a", "bound").agg(F.count("*").alias("n"))
+        heard = links.join(bounds.select(F.col("id").alias("b"), "bound").hint("shuffle_hash"), "b").groupBy("a", "bound").agg(F.count("*").alias("n"))
         reached = heard.withColumn("as_high", F.sum("n").over(highest_first)).groupBy(F.col("a").alias("id")).agg(F.max(F.least("bound", "as_high")).alias("bound"))
-        bounds = write_round(bounds.select("id", "num_ties").join(reached, "id"), "user_core_numbers")
+        bounds = write_round(bounds.select("id", "num_ties").hint("shuffle_hash").join(reached, "id"), "user_core_numbers")
         left, before = bounds.agg(F.sum("bound")).first()[0], left
     links.unpersist()
     ids = users.select("id").where("id is not null").distinct()
-    return ids.join(bounds, "id", "left").select(
+    return ids.join(bounds.hint("shuffle_hash"), "id", "left").select(
         F.col("id").alias("user_id"), F.coalesce("num_ties", F.lit(0)).alias("num_ties"), F.coalesce("bound", F.lit(0)).alias("core_number")
     )
 
