@@ -124,3 +124,32 @@ def test_reference_checks_do_not_sort_the_tables(spark):
     assert [r["id"] for r in found.collect()] == [2]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+
+
+def test_loading_shuffles_only_repeated_rows(spark, seed):
+    from agora.operators.loading import load_tables
+    from agora.sources.tables import open_forum
+
+    f = open_forum(spark, seed)
+    names = ["users", "questions", "replies"]
+    replies = load_tables({n: f.raw(n) for n in names}, names=names).loaded["replies"]
+    assert replies.count() == 4
+    plan = replies._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_loading_quarantines_each_kind_of_row_once(spark):
+    from agora.operators.loading import load_tables
+    from agora.sources.tables import open_forum
+
+    # Made-up rows: one comes twice, one id is shared, one name and one user are missing.
+    d = write_tables(spark, {
+        "users": [(1, "Al", "Be"), (1, "Al", "Be"), (2, "Ce", "De"), (2, "Ce", "Eh"), (3, None, "Fi")],
+        "questions": [(5, "t", "b", 1), (6, "t", "b", 3), (6, "t", "b", 3)],
+    })
+    f = open_forum(spark, d)
+    names = ["users", "questions"]
+    result = load_tables({n: f.raw(n) for n in names}, names=names)
+    assert [r.id for r in result.loaded["users"].collect()] == [1]
+    assert sorted((r.table_name, r.reason, r.id) for r in result.rejected.collect()) == [
+        ("questions", "foreign_key", 6), ("users", "not_null", 3), ("users", "primary_key", 2), ("users", "primary_key", 2)]
