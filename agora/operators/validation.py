@@ -5,7 +5,7 @@ job returning one row per violation: ``(table_name, rule, column_name, id)``.
 
 Reference checks never shuffle the child table itself: they reduce each
 reference column to its distinct values (partial aggregation, so a hot
-question is one row per map task), anti-join those values with the parent
+question is one row per part of the table), anti-join those values with the parent
 ids, and only then pick the offending child rows with a semi join against
 the handful of bad values.
 """
@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.references import in_parts, missing_values
 from agora.schema import TABLES
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "id"]
@@ -39,7 +40,7 @@ def check_primary_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Ids held by two or more raw rows, and one row per table with a NULL id."""
     out = []
     for name in TABLES:
-        repeated = raw[name].groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(
+        repeated = in_parts(raw[name].select("id"), "id").groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(
             (F.col("_n") > 1) | F.col("id").isNull()
         )
         out.append(_violations(repeated, name, "primary_key", "id"))
@@ -71,20 +72,17 @@ def dangling_references(child: DataFrame, column: str, parent_ids: DataFrame) ->
     ``parent_ids`` is a one-column frame ``id``.  Both joins look values up in
     a hash table of their smaller side, so no task sorts its share of a large
     table."""
-    values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    bad = values.join(parent_ids.select(F.col("id").alias("_v")).hint("shuffle_hash"), "_v", "left_anti")
+    bad = missing_values(child, column, parent_ids).withColumnRenamed(column, "_v")
     return child.join(bad.hint("shuffle_hash"), child[column] == bad["_v"], "left_semi")
 
 
 def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw rows whose reference names no raw row of the parent table."""
-    parent_ids = {
-        name: raw[name].select("id").where(F.col("id").isNotNull()).distinct() for name in TABLES
-    }
+    rows = {name: in_parts(raw[name], "id") for name in TABLES}
     out = []
     for name, spec in TABLES.items():
         for fk in spec.foreign_keys:
-            bad = dangling_references(raw[name].select("id", fk.column), fk.column, parent_ids[fk.table])
+            bad = dangling_references(rows[name].select("id", fk.column), fk.column, rows[fk.table].select("id"))
             out.append(_violations(bad, name, "foreign_key", fk.column))
     return _union(out).distinct()
 

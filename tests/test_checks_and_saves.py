@@ -153,3 +153,16 @@ def test_loading_quarantines_each_kind_of_row_once(spark):
     assert [r.id for r in result.loaded["users"].collect()] == [1]
     assert sorted((r.table_name, r.reason, r.id) for r in result.rejected.collect()) == [
         ("questions", "foreign_key", 6), ("users", "not_null", 3), ("users", "primary_key", 2), ("users", "primary_key", 2)]
+
+
+def test_checks_in_many_parts(spark, monkeypatch):
+    from agora.functions import references
+    from agora.operators.validation import validate_forum
+    from agora.sources.tables import open_forum
+
+    monkeypatch.setattr(references, "PART_ROWS", 2)
+    d = write_tables(spark, {"users": [(k, "a", "b") for k in (1, 2, 3, 4, 4)], "questions": [(7, "t", "b", 1), (8, "t", "b", 9)]})
+    f = open_forum(spark, d)
+    assert references.in_parts(f.raw("users"), "id").rdd.getNumPartitions() == 3
+    found = validate_forum({n: f.raw(n) for n in ("users", "questions", "question_follows", "replies", "question_likes")}).collect()
+    assert sorted(tuple(r) for r in found) == [("questions", "foreign_key", "user_id", 8), ("users", "primary_key", "id", 4)]
