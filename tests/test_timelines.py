@@ -119,3 +119,18 @@ def test_replies_to_a_hot_question_are_spread(spark):
     assert {tuple(r) for r in answers.collect()} == {(7, 2000, 1.0), (8, None, None)}
     plan = answers._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"AND \(part#\d+ = part#\d+\)", plan)
+
+
+def test_visits_from_many_parts(spark, monkeypatch):
+    from agora.functions import references
+    from agora.sources.tables import open_forum
+
+    monkeypatch.setattr(references, "PART_ROWS", 2)
+    # Made-up likes; the last one comes twice.
+    d = write_tables(spark, {"question_likes": [(k, 1, 7) for k in (1, 2, 3, 4, 5, 5)]})
+    for table in ("questions", "question_follows", "question_likes", "replies"):
+        spec = times_of(table)
+        rows = [(k, datetime(2024, 5, 1, 10 + 2 * (k > 3), k), datetime(2024, 5, 2)) for k in (1, 2, 3, 4, 5, 5)] if table == "question_likes" else []
+        spark.createDataFrame(rows, spec.schema).write.parquet(os.path.join(d, spec.name))
+    assert open_forum(spark, d).rows_by_id("question_likes").rdd.getNumPartitions() == 3
+    assert sorted(r.num_likes for r in J.user_sessions(spark, d).collect()) == [2, 3]
