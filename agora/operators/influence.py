@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.references import in_parts
 from agora.sources.work import write_round
 
 DAMPING = 0.85
@@ -49,7 +50,7 @@ def user_influence(users: DataFrame, questions: DataFrame, likes: DataFrame, tol
     shares = write_round(votes(users, questions, likes), "user_influence")
     rounds = math.log(n / (1 - DAMPING) ** 2) / -math.log(DAMPING)
     # Votes stay where their voters are; only scores move between rounds.
-    placed = shares.repartition("voter").persist()
+    placed = in_parts(shares, "voter").persist()
     voters = shares.select(F.col("voter").alias("user_id"), F.lit(True).alias("votes")).distinct()
     scores = write_round(ids.join(voters, "user_id", "left").select("user_id", F.col("votes").isNotNull().alias("votes"), F.lit(1.0 / n).alias("score"), F.lit(1.0).alias("change")), "user_influence")
     change = 1.0

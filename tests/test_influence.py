@@ -43,3 +43,15 @@ def test_without_likes_all_are_equal(spark):
     forum = write_tables(spark, {"users": [(1, "a", "b"), (2, "c", "d")]})
     assert {r.user_id: r.score for r in J.user_influence(spark, forum).collect()} == {1: 0.5, 2: 0.5}
     assert J.user_influence(spark, write_tables(spark, {})).count() == 0
+
+
+def test_influence_from_many_parts(spark, monkeypatch):
+    from agora.functions import references
+    from agora.operators.influence import user_influence
+
+    monkeypatch.setattr(references, "PART_ROWS", 1)
+    users = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    questions = spark.createDataFrame([(7, 1), (8, 2)], "id long, user_id long")
+    likes = spark.createDataFrame([(1, 2, 7), (2, 3, 7), (3, 1, 8)], "id long, user_id long, question_id long")
+    score = {r.user_id: r.score for r in user_influence(users, questions, likes, tolerance=0.5).collect()}
+    assert sum(score.values()) == pytest.approx(1) and score[1] > score[2] > score[3]
