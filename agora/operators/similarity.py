@@ -11,10 +11,12 @@ so the job never turns ``C`` into rows:
   bits.  There are few different masks, so the best partners by mask alone
   are found once for each mask.
 * The likes of all others are cut into blocks of questions.  Every pair of
-  blocks gets, for each user with likes in both, the two lists of questions,
-  and counts the pairs they form with numpy, a bounded number at a time.
-  The number of blocks follows the number of questions, in large steps: a
-  like travels to no more places than there are blocks or likes of its user.
+  blocks counts the pairs of questions that its users form, with numpy, a
+  bounded number at a time.  The number of blocks follows the number of
+  questions, in large steps.
+* Every block goes to as many tasks as there are blocks, which is most of what
+  the job moves.  It therefore travels as Parquet bytes, packed once: sorted
+  by user, a like takes a few bytes, where a row of its own takes dozens.
 * Every question keeps its top ``n`` in each pair of blocks, so at most ``n``
   rows per question and block leave the task, and a final window keeps the
   overall top ``n``.
@@ -26,13 +28,16 @@ matter.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.sources.work import cut_lineage
+from agora.functions.references import in_parts, missing_values
+from agora.sources.work import write_round
 
 # Users with more likes than this may be counted by mask.
 PAIR_DEGREE = 128
@@ -41,6 +46,8 @@ HEAVY_USERS_PER_BUCKET = 8
 BLOCK_SIZE = 1 << 20
 # Enough pairs of blocks to keep a cluster busy.
 LEAST_BLOCKS = 10
+# Questions whose candidates are ranked in one task.
+RANKED_QUESTIONS = 1 << 15
 # Pairs counted at once.
 COUNT_CHUNK = 1 << 21
 
@@ -48,42 +55,69 @@ _CANDIDATE_SCHEMA = "question_id long, related_id long, common_likers long"
 
 
 def _liker_edges(questions: DataFrame, likes: DataFrame) -> DataFrame:
-    """Distinct ``(question_id, user_id)`` likes on questions that exist."""
-    qids = questions.select(F.col("id").alias("question_id")).where(F.col("question_id").isNotNull()).distinct()
-    return (
-        likes.select("question_id", "user_id")
-        .where(F.col("question_id").isNotNull() & F.col("user_id").isNotNull())
-        .join(qids, "question_id", "left_semi")
-        .distinct()
-    )
+    """``(question_id, user_id)`` of the likes on questions that exist,
+    repeated ones included."""
+    edges = likes.select("question_id", "user_id").where(F.col("question_id").isNotNull() & F.col("user_id").isNotNull())
+    # Few likes name no question, so looking these up moves no likes.
+    missing = write_round(missing_values(edges, "question_id", questions.select("id")), "missing_values")
+    return edges.join(missing, "question_id", "left_anti")
 
 
 def block_count(n_questions: int, block_size: int = BLOCK_SIZE) -> int:
     return max(LEAST_BLOCKS, math.ceil(n_questions / block_size))
 
 
-def _side(lists: pa.Table, ids: str, masks: str) -> tuple[np.ndarray, ...]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The likes of some users (``b, user_id, question_id``) as one Parquet
+    file for each block ``b``."""
+    batches = list(batches)
+    if not batches:
+        return
+    likes = pa.Table.from_batches(batches).sort_by([("b", "ascending"), ("user_id", "ascending"), ("question_id", "ascending")])
+    blocks, starts = np.unique(likes["b"].to_numpy(), return_index=True)
+    for b, lo, hi in zip(blocks, starts, [*starts[1:], len(likes)]):
+        file = pa.BufferOutputStream()
+        pq.write_table(
+            likes.slice(lo, hi - lo).select(["user_id", "question_id"]), file, compression="zstd",
+            use_dictionary=False, column_encoding="DELTA_BINARY_PACKED",
+        )
+        yield pa.record_batch({"b": pa.array([b], pa.int64()), "likes": pa.array([file.getvalue().to_pybytes()], pa.binary())})
+
+
+def _side(files: list[bytes], heavy: list[int]) -> tuple[np.ndarray, ...]:
     """One side of a pair of blocks: its question ids and their masks, then for
-    every like the position of its question, and the length of each list."""
-    questions = lists[ids].combine_chunks()
-    known, first, at = np.unique(questions.flatten().to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
-    mask = lists[masks].combine_chunks().flatten().to_numpy(zero_copy_only=False)[first]
-    return known, mask, at, np.diff(questions.offsets.to_numpy())
+    every like of the other users, sorted by user, the position of its question
+    and the user."""
+    likes = pa.concat_tables(pq.read_table(pa.BufferReader(f)) for f in files)
+    user, question = (likes[c].to_numpy() for c in ("user_id", "question_id"))
+    del likes
+    ids = np.unique(question)
+    at = np.searchsorted(ids, question).astype(np.int32)
+    del question
+    mask = np.zeros(len(ids), np.int64)
+    for k, one in enumerate(heavy):
+        mask[at[user == one]] |= 1 << k
+    other = np.flatnonzero(~np.isin(user, heavy))
+    other = other[np.argsort(user[other], kind="stable")]
+    return ids, mask, at[other], user[other]
 
 
 def _row_tops(one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...], same: bool, n: int) -> list[tuple[np.ndarray, ...]]:
     """The ``n`` best partners on side ``two`` of every question of side
     ``one``: by shared likers, then by id (positions follow the ids)."""
-    (ids1, mask1, at1, sizes1), (ids2, mask2, at2, sizes2) = one, two
+    (ids1, mask1, at1, user1), (ids2, mask2, at2, user2) = one, two
     order = np.argsort(at1, kind="stable")
-    user = np.repeat(np.arange(len(sizes1)), sizes1)[order]
-    starts, partners = (np.cumsum(sizes2) - sizes2)[user], sizes2[user].astype(np.int64)
     row = at1[order]
+    # Where the likes of the same user begin on side two, and how many there are.
+    starts = np.searchsorted(user2, user1)
+    partners = (np.searchsorted(user2, user1, side="right") - starts).astype(np.int32)[order]
+    starts = starts.astype(np.int32)[order]
+    del order
     # Likes and pairs before each question.
     likes = np.searchsorted(row, np.arange(len(ids1) + 1))
     pairs = np.concatenate([[0], np.cumsum(partners)])[likes]
     bits = np.int64(max(1, len(ids2) - 1).bit_length())
-    most = len(sizes1) + 64
+    most = int(np.diff(likes).max(initial=0)) + 64
     rows_at_once = max(1, (1 << int(62 - bits)) // most)
     tops, lo = [], 0
     while lo < len(ids1):
@@ -110,12 +144,17 @@ def _row_tops(one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...], same: bo
     return tops
 
 
-def _block_top(n: int):
-    def top_in_block(lists: pa.Table) -> pa.Table:
-        same = lists["b1"][0] == lists["b2"][0]
-        one = _side(lists, "q1", "m1")
-        two = one if same else _side(lists, "q2", "m2")
-        tops = _row_tops(one, two, same, n) + ([] if same else _row_tops(two, one, same, n))
+def _block_top(n: int, heavy: list[int]):
+    def top_in_block(packed: pa.Table) -> pa.Table:
+        b1, b2 = packed["b"][0].as_py(), packed["other"][0].as_py()
+        files = {b: [] for b in (b1, b2)}
+        for b, likes in zip(packed["b"].to_pylist(), packed["likes"].to_pylist()):
+            files[b].append(likes)
+        tops = [tuple(np.zeros(0, np.int64) for _ in range(3))]
+        if all(files.values()):
+            one = _side(files[b1], heavy)
+            two = one if b1 == b2 else _side(files[b2], heavy)
+            tops += _row_tops(one, two, b1 == b2, n) + ([] if b1 == b2 else _row_tops(two, one, False, n))
         return pa.table({name: np.concatenate(x).astype(np.int64) for name, x in zip(("question_id", "related_id", "common_likers"), zip(*tops))})
 
     return top_in_block
@@ -148,33 +187,32 @@ def related_by_likers(
     rank)``, ranked by shared likers descending then related id ascending,
     pairs sharing no liker left out.  Both questions of a pair must exist in
     ``questions``; likers need not exist in users."""
-    # De-duplicating the likes is the widest shuffle of the job and several
-    # steps read its result, so it is kept in the shared checkpoint folder.
-    edges = cut_lineage(_liker_edges(questions, likes))
-    blocks = block_count(edges.select("question_id").distinct().count(), block_size)
+    edges = _liker_edges(questions, likes)
+    n_questions = questions.count()
+    blocks = block_count(n_questions, block_size)
     degree = edges.groupBy("user_id").agg(F.count("*").alias("degree")).where(F.col("degree") > pair_degree)
     heavy = [r["user_id"] for r in degree.orderBy(F.desc("degree"), "user_id").limit(heavy_users_per_bucket).collect()]
     bit = F.lit(0)
     for k, user in enumerate(heavy):
         bit = F.when(F.col("user_id") == user, F.lit(1 << k)).otherwise(bit)
-    masks = cut_lineage(edges.where(F.col("user_id").isin(heavy)).groupBy("question_id").agg(F.bit_or(bit).alias("mask")))
-
-    lists = (
-        edges.where(~F.col("user_id").isin(heavy)).join(masks, "question_id", "left")
-        .groupBy("user_id", F.pmod(F.xxhash64("question_id"), F.lit(blocks)).alias("b"))
-        # Both lists are filled from the same rows in the same order.
-        .agg(F.collect_list("question_id").alias("q"), F.collect_list(F.coalesce("mask", F.lit(0))).alias("m"))
-    )
-    one, two = (lists.select("user_id", *(F.col(c).alias(f"{c}{side}") for c in "bqm")) for side in (1, 2))
-    # An explicit partition count keeps adaptive execution from packing the
-    # pairs of blocks, little data but much work, into a few tasks.
-    parts = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = (
-        one.join(two, "user_id").where("b1 < b2 or b1 = b2 and size(q1) > 1").drop("user_id")
-        .repartition(parts, "b1", "b2").groupBy("b1", "b2").applyInArrow(_block_top(n), _CANDIDATE_SCHEMA)
+    masks = write_round(edges.where(F.col("user_id").isin(heavy)).groupBy("question_id").agg(F.bit_or(bit).alias("mask")), "liker_masks")
+
+    # A user's likes stay together, except those of heavy users.
+    dealt = edges.withColumn("b", F.pmod(F.xxhash64("question_id"), F.lit(blocks))).withColumn("spread", F.when(F.col("user_id").isin(heavy), F.col("question_id")))
+    packed = write_round(in_parts(dealt, "user_id", "spread").distinct().drop("spread").mapInArrow(_pack, "b long, likes binary"), "packed_likes")
+    low, high = F.least("b", "other"), F.greatest("b", "other")
+    # Each pair of blocks, little data but much work, is a task of its own.
+    pairs = (
+        packed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        .withColumn("pair", (F.shiftright(high * (high + 1), 1) + low).cast("int"))
+        .repartitionById(blocks * (blocks + 1) // 2, "pair")
     )
+    counted = pairs.groupBy("pair").applyInArrow(_block_top(n, heavy), _CANDIDATE_SCHEMA)
     # A pair found by mask alone may also have been counted in full.
-    candidates = counted.union(_by_mask(masks, n)).repartition("question_id").groupBy("question_id", "related_id").agg(F.max("common_likers").alias("common_likers"))
+    candidates = (
+        counted.union(_by_mask(masks, n)).repartition(math.ceil(n_questions / RANKED_QUESTIONS) or 1, "question_id")
+        .groupBy("question_id", "related_id").agg(F.max("common_likers").alias("common_likers"))
+    )
     w = Window.partitionBy("question_id").orderBy(F.col("common_likers").desc(), F.col("related_id").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql.types import LongType, StructField, StructType
 
-from agora.operators.similarity import block_count, related_by_likers
+from agora.operators.similarity import _pack, block_count, related_by_likers
 from agora.plans import forum_jobs as J
 
 QUESTIONS = StructType([StructField("id", LongType())])
@@ -103,3 +103,11 @@ def test_many_busy_users_are_counted_by_mask_and_by_pairs(spark):
     rng = random.Random(3)
     rows = [(u * 100 + q, u, q) for u in range(1, 13) for q in rng.sample(range(1, 41), 20 + u)]
     assert run(spark, list(range(1, 41)), rows, pair_degree=10) == brute_force(list(range(1, 41)), rows)
+
+
+def test_likes_travel_in_few_bytes(spark):
+    # Made-up likes: 50,000 by 2,000 users; every block is copied once for each other block.
+    likes = spark.range(50_000, numPartitions=1).selectExpr("id % 10 as b", "id % 2000 as user_id", "pmod(xxhash64(id), 1000000) as question_id")
+    packed = likes.mapInArrow(_pack, "b long, likes binary").collect()
+    assert [r["b"] for r in packed] == list(range(10))
+    assert sum(len(r["likes"]) for r in packed) < 5 * 50_000
