@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.ranking import number_rows
 from agora.schema import TableSpec
+from agora.sources.work import write_round
 
 
 @dataclass
@@ -48,15 +49,14 @@ def latest_updates(valid: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def apply_updates(base: DataFrame, valid: DataFrame, spec: TableSpec) -> DataFrame:
-    """Base rows with the winning update applied; unknown ids add nothing."""
-    values = [c for c in spec.columns if c != "id"]
-    latest = latest_updates(valid, spec).select(
-        "id", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in values]
-    )
-    joined = base.join(latest, "id", "left")
-    return joined.select(
-        "id", *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in values]
-    )
+    """Base rows with the winning update applied; unknown ids add nothing.
+
+    An update replaces every value, so of the base rows it needs only the ids,
+    and rows that no save names are not shuffled."""
+    named = write_round(valid.select("id").where(F.col("id").isNotNull()).distinct(), "saved_ids")
+    known = base.select("id").join(named, "id")
+    updated = latest_updates(valid, spec).join(known, "id")
+    return base.join(named, "id", "left_anti").select(*spec.columns).unionByName(updated)
 
 
 def assign_ids(inserts: DataFrame, start_after: int, spec: TableSpec) -> DataFrame:

@@ -138,6 +138,19 @@ def test_loading_shuffles_only_repeated_rows(spark, seed):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_updates_shuffle_no_other_rows(spark):
+    from agora.operators.changes import apply_updates
+    from agora.schema import TABLES
+    from agora.sources.tables import open_forum
+
+    # Made-up saves: one of a known reply, one of an unknown one.
+    f = open_forum(spark, write_tables(spark, {**EDGE_ROWS, "reply_saves": [(1, 6, 4, 5, 4, "moved"), (2, 99, 4, 5, 4, "lost")]}))
+    after = apply_updates(f.raw("replies"), f.raw("reply_saves"), TABLES["replies"])
+    assert sorted(map(tuple, after.collect())) == [*EDGE_ROWS["replies"][:5], (6, 4, 5, 4, "moved")]
+    kept = after._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")
+    assert any("LeftAnti" in part.split("\n")[0] for part in kept[1:])
+
+
 def test_loading_quarantines_each_kind_of_row_once(spark):
     from agora.operators.loading import load_tables
     from agora.sources.tables import open_forum
