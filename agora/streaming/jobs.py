@@ -17,6 +17,7 @@ update mode, so each micro-batch emits only the questions it changed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,12 +267,27 @@ def stream_reply_roots(
     return done.unionByName(pending.join(done.select("id"), "id", "left_anti"))
 
 
+# Each count of the summary: its table, the column whose values count once for a
+# question, and the rows that have part in it.
 _STATS = {
-    "num_likes": ("question_likes", "row"), "distinct_likers": ("question_likes", "user"), "num_follows": ("question_follows", "row"),
-    "distinct_followers": ("question_follows", "user"), "num_replies": ("replies", "row"), "num_top_level": ("replies", "top"),
+    "num_likes": ("question_likes", "id", "true"), "distinct_likers": ("question_likes", "user_id", "user_id is not null"),
+    "num_follows": ("question_follows", "id", "true"), "distinct_followers": ("question_follows", "user_id", "user_id is not null"),
+    "num_replies": ("replies", "id", "true"), "num_top_level": ("replies", "id", "parent_id is null"),
 }
 
 
+def _marks(rows: DataFrame, table: str) -> DataFrame:
+    """What rows of ``table`` add to the counts: ``stat, key, question_id``.
+
+    These rows are shuffled and remembered, so ``stat`` is the place of the
+    count in ``_STATS`` and not its name."""
+    marks = [
+        F.when(F.expr(counted), F.struct(F.lit(stat).alias("stat"), F.col(key).alias("key")))
+        for stat, (source, key, counted) in enumerate(_STATS.values()) if source == table
+    ]
+    return rows.select("question_id", F.explode(F.array_compact(F.array(*marks))).alias("mark")).select("mark.stat", "mark.key", "question_id")
+
+
 def stream_question_stats(
     spark: SparkSession, tables_dir: str, sources: dict[str, str] | None = None, out: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -288,17 +304,12 @@ def stream_question_stats(
     ``out`` and returned."""
     paths = {table: _source(tables_dir, table, (sources or {}).get(table)) for table in ("question_likes", "question_follows", "replies")}
     out = out or stream_dir(spark, "stream_question_stats", *paths.values())
-    arrived = None
-    for table, path in paths.items():
-        rows = read_stream(spark, path, TABLES[table], max_files_per_trigger)
-        second = F.when(F.col("parent_id").isNull(), F.struct(F.lit("top").alias("what"), F.col("id").alias("key"))) if table == "replies" else F.when(
-            F.col("user_id").isNotNull(), F.struct(F.lit("user").alias("what"), F.col("user_id").alias("key"))
-        )
-        marks = F.array_compact(F.array(F.struct(F.lit("row").alias("what"), F.col("id").alias("key")), second))
-        rows = rows.select(F.lit(table).alias("table"), "question_id", F.explode(marks).alias("mark")).select("table", "question_id", "mark.what", "mark.key")
-        arrived = rows if arrived is None else arrived.union(rows)
-    new = arrived.dropDuplicates(["table", "what", "key", "question_id"])
-    counts = [F.count_if((F.col("table") == table) & (F.col("what") == what)).alias(name) for name, (table, what) in _STATS.items()]
+    # Spark cannot go on with remembered marks that have other columns; streams
+    # that kept such ones below ``out`` start afresh in this folder.
+    out = os.path.join(out, "by_stat")
+    arrived = reduce(DataFrame.union, (_marks(read_stream(spark, path, TABLES[table], max_files_per_trigger), table) for table, path in paths.items()))
+    new = arrived.dropDuplicates(["stat", "key", "question_id"])
+    counts = [F.count_if(F.col("stat") == stat).alias(name) for stat, name in enumerate(_STATS)]
     log = BatchLog(spark, os.path.join(out, "changes"), T.StructType([T.StructField(c, T.LongType()) for c in ("question_id", *_STATS)]))
     writer = new.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
     drain(spark, writer.foreachBatch(lambda df, batch_id: log.write(df.groupBy("question_id").agg(*counts), batch_id)))

@@ -127,6 +127,20 @@ def test_question_stats_from_three_streams(spark, data_root):
     assert as_set(SJ.stream_question_stats(spark, sf, globs, out, 1)) == want
 
 
+def test_question_stats_count_marks_of_fixed_width(spark):
+    # Made-up rows: a like that comes twice, a user who likes twice, likes without user or id, a reply to an unknown question.
+    d = write_tables(spark, {
+        "questions": [(7, "t", "b", 1), (7, "t", "b", 1), (8, "t", "b", None)],
+        "question_likes": [(1, 5, 7), (1, 5, 7), (2, 5, 7), (3, None, 7), (None, 6, 7), (None, 6, 7), (4, 5, None)],
+        "question_follows": [(1, 5, 7), (2, 6, 7)],
+        "replies": [(1, 7, None, 5, "x"), (2, 7, 1, 5, "y"), (3, 9, None, 5, "z")],
+    })
+    assert as_set(SJ.stream_question_stats(spark, d)) == {(7, 1, 4, 2, 2, 2, 2, 1), (8, None, 0, 0, 0, 0, 0, 0)}
+    # Every mark is shuffled and remembered, so none may hold a text.
+    marks = SJ._marks(open_forum(spark, d).raw("question_likes"), "question_likes")
+    assert {kind for _, kind in marks.dtypes} <= {"int", "bigint"}
+
+
 def test_daily_likes_set_late_ones_aside(spark):
     def at(text):
         return datetime.fromisoformat(text)
