Read raw tables fewer times when loading for save_replies

Symptom: save_replies read 17.5 million rows to apply 40,000 saves to 0.8 million replies.
Evidence: it scanned the replies 16 times. Three checks each scanned and shuffled the keys, resolving threads judged the raw rows five times, and each use of a loaded table took two scans, one of them for the few repeated rows.
Fix: the dealt-out keys and the parent links are kept on the executors' disks while they are checked, and rows that are repeated or do not load are written once as a small table. A loaded table is then one scan of the raw one. All jobs that load tables gain by this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 924 s, shuffle 1.72 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.26 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2775 -> 2779 s, shuffle 10.38 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 39.79 -> 25.75 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 897 -> 833 s, shuffle 1.46 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,3 +65,16 @@ def write_round(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several jobs that would each compute it again.
+
+    The first one leaves its rows, partitioned as they are, on the executors'
+    disks; they are dropped at the end of the block."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -138,6 +138,24 @@ def test_loading_shuffles_only_repeated_rows(spark, seed):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_loaded_rows_are_one_scan_of_the_raw_table(spark):
+    from agora.operators.loading import load_tables
+    from agora.sources.tables import open_forum
+
+    # Made-up replies: two that come twice, one of them with an unknown parent and a reply below it, one without text, one without id.
+    f = open_forum(spark, write_tables(spark, {
+        "users": [(1, "Al", "Be")], "questions": [(5, "t", "b", 1)],
+        "replies": [(1, 5, None, 1, "a"), (1, 5, None, 1, "a"), (2, 5, 99, 1, "b"), (2, 5, 99, 1, "b"), (3, 5, 2, 1, "c"), (4, 5, 1, 1, None), (None, 5, None, 1, "n"), (6, 5, 1, 1, "")],
+    }))
+    names = ["users", "questions", "replies"]
+    result = load_tables({n: f.raw(n) for n in names}, names=names)
+    assert sorted(map(tuple, result.loaded["replies"].collect())) == [(1, 5, None, 1, "a"), (6, 5, 1, 1, "")]
+    assert {(r.reason, r.id) for r in result.rejected.collect()} == {("foreign_key", 2), ("foreign_key", 3), ("not_null", 4), ("primary_key", None)}
+    assert result.rejected.count() == 4
+    plan = result.loaded["replies"]._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation [" in line and "body" in line and "reason" not in line]) == 1
+
+
 def test_updates_shuffle_no_other_rows(spark):
     from agora.operators.changes import apply_updates
     from agora.schema import TABLES
