@@ -22,12 +22,17 @@ ROWS = {
 }
 
 
-def test_saves_see_the_rows_saved_before_them(spark):
+def test_saves_see_the_rows_saved_before_them(spark, monkeypatch):
     folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "refreshed")
     forum = write_tables(spark, ROWS)
     with pytest.raises(FileNotFoundError):
         S.read_snapshot(spark, folder)
+    counted, frame = [], type(spark.range(1))
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.extend(rows.inputFiles()) or count(rows))
     summary = {r[0]: tuple(r)[1:] for r in S.refresh_forum(spark, forum, folder).collect()}
+    # Likes stay as loaded, and loading has counted them.
+    assert any("/users/" in file for file in counted) and not any(f"{folder}/question_likes/" in file for file in counted)
     # Rows before, updated, inserted, saves rejected, saves unmatched, rows after.
     assert summary == {
         "users": (2, 1, 1, 1, 1, 3), "questions": (1, 1, 1, 1, 1, 2), "replies": (1, 1, 2, 1, 0, 3),
